@@ -87,7 +87,7 @@ def comment_expression(params: CutoffParams = DEFAULT_PARAMS):
 
 
 def audit_rows(writeoff_groups: DataFrame, headers: DataFrame,
-               params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+               params: CutoffParams = DEFAULT_PARAMS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every write-off report row with its case header(s) and an audit comment.
 
     k headers for a case give k rows, so repeated headers multiply cost; the
@@ -102,7 +102,7 @@ def audit_rows(writeoff_groups: DataFrame, headers: DataFrame,
     joined = stripped.join(h, stripped["case_no"] == h["__case_no"], "left")
     comment, flag = comment_expression(params)
     return joined.select(*[c for c in AUDIT_COLUMNS if c not in ("comment", "early")],
-                         comment.alias("comment"), flag.alias("early"))
+                         comment.alias("comment"), flag.alias("early"), *extra)
 
 
 def audit_from_sources(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:

@@ -13,7 +13,8 @@ from recoverykit.plans.params import DEFAULT_PARAMS, CutoffParams
 from recoverykit.sources.tables import Sources
 
 
-def select_eligible(lines: DataFrame, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+def select_eligible(lines: DataFrame, params: CutoffParams = DEFAULT_PARAMS,
+                    extra: tuple[str, ...] = ()) -> DataFrame:
     """Eligible lines, repeats kept, typed and labelled.
 
     Exact-text filters on type, state and cause go first so they reach the
@@ -30,7 +31,7 @@ def select_eligible(lines: DataFrame, params: CutoffParams = DEFAULT_PARAMS) ->
                     parse_money("cost").alias("cost"),
                     rules.carrier_of("destination").alias("carrier"),
                     concat_label("loc_id", "loc_name").alias("loc_label"),
-                    "loc_id", "destination"))
+                    "loc_id", "destination", *extra))
 
 
 ELIGIBLE_COLUMNS = ["writeoff_id", "upc", "reserved_on", "cost", "carrier", "loc_label"]

@@ -46,8 +46,11 @@ def first_items(items: DataFrame) -> DataFrame:
     """
     keyed = items.withColumn("ref", normalize_reference("erp_ref")).drop("erp_ref")
     first = first_per_key(keyed, ["ref"], ORDER)
-    return (first.withColumn("posted_on", parse_date("posted_on"))
-            .withColumn("amount", parse_money("amount")))
+    if "posted_on" in first.columns:
+        first = first.withColumn("posted_on", parse_date("posted_on"))
+    if "amount" in first.columns:
+        first = first.withColumn("amount", parse_money("amount"))
+    return first
 
 
 MATCH_COLUMNS = ["src_file", "src_row", "erp_ref", "posted_on", "amount", "entry_type",

@@ -112,26 +112,30 @@ def reconcile_recoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_detail(Sources(spark, tables_dir)).select(*DETAIL_COLUMNS)
 
 
-def writeoff_summary(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+def writeoff_summary(src: Sources, params: CutoffParams = DEFAULT_PARAMS,
+                     line_keys: tuple[str, ...] = ()) -> DataFrame:
     """Cost per write-off, location, case and accounting document.
 
     Equivalent to grouping :func:`reconcile_detail` by
     :data:`WRITEOFF_SUMMARY_KEYS`, but lines are summed per write-off and
     line attributes before they meet the ledger: every other key column is a
     function of the write-off, so those partial sums are already the groups.
+    ``line_keys`` adds further stored line columns as grouping keys.
     """
-    lines = select_eligible(src.writeoff_lines, params)
-    partial = (lines.groupBy("writeoff_id", "loc_label", "reserved_on", "carrier")
+    lines = select_eligible(src.writeoff_lines, params, extra=line_keys)
+    partial = (lines.groupBy("writeoff_id", "loc_label", "reserved_on", "carrier", *line_keys)
                .agg(F.sum(F.coalesce(F.col("cost"), F.lit(0))).alias("cost")))
     lookup = recovery_lookup(src)
     matched = partial.join(lookup, partial["writeoff_id"].eqNullSafe(lookup["writeoff_id"]), "left")
     line_groups = matched.select(partial["writeoff_id"], "loc_label", "reserved_on", "carrier",
-                                 *_match_columns(), F.col("cost").cast(TOTAL_TYPE).alias("cost"))
+                                 *line_keys, *_match_columns(),
+                                 F.col("cost").cast(TOTAL_TYPE).alias("cost"))
     eligible_ids = lines.select("writeoff_id").distinct()
-    ledger_groups = ledger_only_rows(lookup, eligible_ids).withColumn(
+    ledger_groups = ledger_only_rows(lookup, eligible_ids).select(
+        "*", *[F.lit(None).cast("string").alias(k) for k in line_keys]).withColumn(
         "cost", F.col("cost").cast(TOTAL_TYPE))
-    return (line_groups.select(*WRITEOFF_SUMMARY_KEYS, "cost")
-            .unionByName(ledger_groups.select(*WRITEOFF_SUMMARY_KEYS, "cost")))
+    cols = [*WRITEOFF_SUMMARY_KEYS, *line_keys, "cost"]
+    return line_groups.select(*cols).unionByName(ledger_groups.select(*cols))
 
 
 def writeoff_recovery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,3 +83,25 @@ def register_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
         f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING parquet OPTIONS (path '{path}')"
     )
     return spark.table(name)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      max_files_per_trigger: int = 1) -> DataFrame:
+    """A source table as a stream of its Parquet files, schema taken from the files.
+
+    A table landed as a folder streams every file in it; a table landed as a
+    single file streams that file from its parent folder.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
