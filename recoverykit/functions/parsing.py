@@ -31,7 +31,8 @@ def is_missing(c) -> Column:
 
 
 def money_is_valid(c) -> Column:
-    return as_col(c).rlike(MONEY_PATTERN)
+    """True for plain decimal text that fits decimal(18,2)."""
+    return parse_money(c).isNotNull()
 
 
 def parse_money(c) -> Column:
@@ -41,8 +42,7 @@ def parse_money(c) -> Column:
 
 
 def date_is_valid(c) -> Column:
-    c = as_col(c)
-    return c.rlike(DATE_PATTERN) & F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
+    return parse_date(c).isNotNull()
 
 
 def parse_date(c) -> Column:

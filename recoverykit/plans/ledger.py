@@ -46,7 +46,8 @@ def ledger_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = rank_within_key(ledger.select(*LEDGER_KEY_COLUMNS), ["writeoff_id"], ["src_row"],
                              name="position", count_name="copies")
     return (ranked.where(F.col("copies") >= 2)
-            .select(*LEDGER_KEY_COLUMNS, F.col("copies").cast("bigint"),
+            .select("src_row", "writeoff_id", "case_no", "doc_type", "erp_ref", "ledger_status",
+                    F.col("copies").cast("bigint"),
                     F.col("position").cast("bigint")))
 
 
