@@ -23,8 +23,8 @@ def closed_writeoff_ids(closures: DataFrame) -> DataFrame:
 def flag_closures(lines: DataFrame, closures: DataFrame) -> DataFrame:
     """Adds ``closure_flag`` (P-CF11 / N-CF11) to each line without changing the row count."""
     closed = closed_writeoff_ids(closures).withColumn("__closed", F.lit(True))
-    return (lines.join(closed, lines["writeoff_id"].eqNullSafe(closed["writeoff_id"]), "left")
-            .select(lines["*"],
+    return (lines.join(closed, "writeoff_id", "left")
+            .select(*lines.columns,
                     F.when(F.col("__closed"), rules.CLOSED_FLAG)
                     .otherwise(rules.OPEN_FLAG).alias("closure_flag")))
 
@@ -41,10 +41,9 @@ def closure_gap_sets(lines: DataFrame, closures: DataFrame) -> tuple[DataFrame,
     closed = third_party_closures(closures)
     closed_ids = closed.select("writeoff_id").distinct()
     line_ids = lines.select("writeoff_id").distinct()
-    without_closure = lines.join(
-        closed_ids, lines["writeoff_id"].eqNullSafe(closed_ids["writeoff_id"]), "left_anti")
-    without_line = closed.join(
-        line_ids, closed["writeoff_id"].eqNullSafe(line_ids["writeoff_id"]), "left_anti")
+    # Lines never carry a null id: a null closure id is kept by the plain anti join.
+    without_closure = lines.join(closed_ids, "writeoff_id", "left_anti")
+    without_line = closed.join(line_ids, "writeoff_id", "left_anti")
     return without_closure, without_line
 
 

@@ -66,8 +66,7 @@ def _match_columns():
 
 def ledger_only_rows(lookup: DataFrame, eligible_ids: DataFrame) -> DataFrame:
     """Ledger write-offs no eligible line has (null id included), with null line columns."""
-    rest = lookup.join(eligible_ids, lookup["writeoff_id"].eqNullSafe(eligible_ids["writeoff_id"]),
-                       "left_anti")
+    rest = lookup.join(eligible_ids, "writeoff_id", "left_anti")
     return rest.select(
         "writeoff_id",
         F.lit(None).cast("string").alias("upc"),
@@ -92,11 +91,12 @@ def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> Dat
     lines = select_eligible(src.writeoff_lines, params)
     lookup = recovery_lookup(src)
     closed = closed_writeoff_ids(src.case_closures).withColumn("__closed", F.lit(True))
-    flagged = lines.join(closed, lines["writeoff_id"].eqNullSafe(closed["writeoff_id"]), "left") \
-        .select(lines["*"], "__closed")
-    matched = flagged.join(lookup, flagged["writeoff_id"].eqNullSafe(lookup["writeoff_id"]), "left")
+    # Lines never carry a null id, so plain equality joins keep the hash
+    # partitioning of the keyed sides and both joins share one shuffle of the lines.
+    flagged = lines.join(closed, "writeoff_id", "left")
+    matched = flagged.join(lookup, "writeoff_id", "left")
     line_rows = matched.select(
-        flagged["writeoff_id"], "upc", "reserved_on",
+        "writeoff_id", "upc", "reserved_on",
         F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY_TYPE).alias("cost"),
         "carrier",
         F.when(F.col("__closed"), rules.CLOSED_FLAG).otherwise(rules.OPEN_FLAG).alias("closure_flag"),
@@ -126,8 +126,8 @@ def writeoff_summary(src: Sources, params: CutoffParams = DEFAULT_PARAMS,
     partial = (lines.groupBy("writeoff_id", "loc_label", "reserved_on", "carrier", *line_keys)
                .agg(F.sum(F.coalesce(F.col("cost"), F.lit(0))).alias("cost")))
     lookup = recovery_lookup(src)
-    matched = partial.join(lookup, partial["writeoff_id"].eqNullSafe(lookup["writeoff_id"]), "left")
-    line_groups = matched.select(partial["writeoff_id"], "loc_label", "reserved_on", "carrier",
+    matched = partial.join(lookup, "writeoff_id", "left")
+    line_groups = matched.select("writeoff_id", "loc_label", "reserved_on", "carrier",
                                  *line_keys, *_match_columns(),
                                  F.col("cost").cast(TOTAL_TYPE).alias("cost"))
     eligible_ids = lines.select("writeoff_id").distinct()
@@ -226,14 +226,12 @@ def match_status(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     per_writeoff = (lines.groupBy("writeoff_id")
                     .agg(F.count(F.lit(1)).alias("lines"),
                          F.sum(F.coalesce(F.col("cost"), F.lit(0))).alias("cost")))
-    current = current_ledger_rows(ledger).select("writeoff_id", "case_no",
-                                                 F.lit(True).alias("__in_ledger"))
-    joined = per_writeoff.join(current, per_writeoff["writeoff_id"].eqNullSafe(current["writeoff_id"]),
-                               "full")
+    current = current_ledger_rows(ledger).select("writeoff_id", "case_no")
+    # Line ids are never null, so the ledger's null id stays a ledger-only row.
+    joined = per_writeoff.join(current, "writeoff_id", "full")
     in_extract = F.col("lines").isNotNull()
     return joined.select(
-        F.when(in_extract, per_writeoff["writeoff_id"])
-        .otherwise(current["writeoff_id"]).alias("writeoff_id"),
+        "writeoff_id",
         F.when(~in_extract, rules.LEDGER_ONLY)
         .when(F.col("case_no").isNotNull(), rules.BOTH)
         .otherwise(rules.EXTRACT_ONLY).alias("match"),
@@ -253,12 +251,10 @@ def ledger_only_writeoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = Sources(spark, tables_dir)
     current = current_ledger_rows(src.recovery_ledger)
     eligible_ids = select_eligible(src.writeoff_lines).select("writeoff_id").distinct()
-    rest = current.join(eligible_ids, current["writeoff_id"].eqNullSafe(eligible_ids["writeoff_id"]),
-                        "left_anti")
+    rest = current.join(eligible_ids, "writeoff_id", "left_anti")
     extract_counts = (src.writeoff_lines.groupBy("writeoff_id")
                       .agg(F.count(F.lit(1)).alias("extract_lines")))
-    joined = rest.join(extract_counts, rest["writeoff_id"].eqNullSafe(extract_counts["writeoff_id"]),
-                       "left")
+    joined = rest.join(extract_counts, rest["writeoff_id"] == extract_counts["writeoff_id"], "left")
     n = F.coalesce(F.col("extract_lines"), F.lit(0)).cast("bigint")
     return joined.select(rest["writeoff_id"], "case_no", "doc_type", "erp_ref", "ledger_status",
                          n.alias("extract_lines"),
