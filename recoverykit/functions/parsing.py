@@ -97,3 +97,13 @@ def zero_if_null(c) -> Column:
 def total(c) -> Column:
     """Sum as decimal(38,2) where an empty or all-null group gives 0."""
     return F.coalesce(F.sum(as_col(c)), F.lit(0)).cast(TOTAL_TYPE)
+
+
+def approx_distinct(c, lg_k: int = 14) -> Column:
+    """Distinct count estimated with a mergeable HLL sketch (Apache DataSketches).
+
+    Small groups are held as exact coupon lists, so they count exactly; large
+    groups keep a fixed-size sketch (relative error about 0.8% at lg_k=14),
+    merged across tasks like any partial aggregate.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(as_col(c), lg_k))

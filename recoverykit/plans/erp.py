@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoverykit.functions.parsing import date_is_valid, is_missing, money_is_valid, normalize_reference, parse_date, parse_money
+from recoverykit.functions.parsing import (
+    date_is_valid, is_missing, money_is_valid, normalize_reference, parse_date, parse_money,
+)
 from recoverykit.operators.columns import conform_schema, rename_columns
 from recoverykit.operators.dedupe import first_per_key, rank_within_key
 from recoverykit.plans.params import DEFAULT_PARAMS, CutoffParams

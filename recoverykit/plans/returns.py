@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoverykit.functions import rules
-from recoverykit.functions.parsing import parse_money, total
+from recoverykit.functions.parsing import approx_distinct, parse_money, total
 from recoverykit.sources.tables import Sources
 
 RETURN_COLUMNS = ["return_no", "loc_id", "upc", "qty", "cost", "returned_on", "reason"]
@@ -62,11 +62,11 @@ def location_class(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "writeoff_rows", "return_rows"))
 
 
-def approx_products_by_location(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_products_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct products written off and returned per location, estimated in one pass.
 
-    ``approx_count_distinct`` keeps a fixed-size sketch per group, merged
-    across tasks, so a location holding most lines costs no more memory.
+    Each group keeps a fixed-size HLL sketch merged across tasks, so a
+    location holding most lines costs no more memory than any other.
     """
     src = Sources(spark, tables_dir)
     both = (src.writeoff_lines.select("loc_id", "upc", F.lit(True).alias("is_w"))
@@ -74,5 +74,5 @@ def approx_products_by_location(spark: SparkSession, tables_dir: str, rsd: float
     return both.groupBy("loc_id").agg(
         F.count(F.when(F.col("is_w"), 1)).alias("writeoff_lines"),
         F.count(F.when(~F.col("is_w"), 1)).alias("return_lines"),
-        F.approx_count_distinct(F.when(F.col("is_w"), F.col("upc")), rsd).alias("writeoff_products"),
-        F.approx_count_distinct(F.when(~F.col("is_w"), F.col("upc")), rsd).alias("return_products"))
+        approx_distinct(F.when(F.col("is_w"), F.col("upc"))).alias("writeoff_products"),
+        approx_distinct(F.when(~F.col("is_w"), F.col("upc"))).alias("return_products"))
