@@ -52,6 +52,16 @@ def recovery_lookup(src: Sources) -> DataFrame:
         "posted_on", "amount", *ITEM_ATTRS, F.lit(True).alias("__in_ledger"))
 
 
+def keyed_lookup(src: Sources) -> DataFrame:
+    """:func:`recovery_lookup` plus the third-party closure flag, one row per write-off.
+
+    Folding the closures in before the lines arrive leaves the lines a single
+    join, which adaptive execution can split when one write-off is hot.
+    """
+    closed = closed_writeoff_ids(src.case_closures).withColumn("__closed", F.lit(True))
+    return recovery_lookup(src).join(closed, "writeoff_id", "full")
+
+
 def _found(amount_col) -> F.Column:
     return F.when(amount_col.isNotNull(), rules.FOUND).otherwise(rules.NOT_FOUND)
 
@@ -89,12 +99,10 @@ def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> Dat
     attributes) feed the summaries; :data:`DETAIL_COLUMNS` is the report.
     """
     lines = select_eligible(src.writeoff_lines, params)
-    lookup = recovery_lookup(src)
-    closed = closed_writeoff_ids(src.case_closures).withColumn("__closed", F.lit(True))
-    # Lines never carry a null id, so plain equality joins keep the hash
-    # partitioning of the keyed sides and both joins share one shuffle of the lines.
-    flagged = lines.join(closed, "writeoff_id", "left")
-    matched = flagged.join(lookup, "writeoff_id", "left")
+    lookup = keyed_lookup(src)
+    # Lines never carry a null id, so a plain equality join keeps the keyed
+    # side's hash partitioning; the ledger's null id stays a ledger-only row.
+    matched = lines.join(lookup, "writeoff_id", "left")
     line_rows = matched.select(
         "writeoff_id", "upc", "reserved_on",
         F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY_TYPE).alias("cost"),
@@ -104,7 +112,8 @@ def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> Dat
         *_match_columns(), "loc_label", "loc_id", "destination",
     )
     eligible_ids = lines.select("writeoff_id").distinct()
-    return line_rows.unionByName(ledger_only_rows(lookup, eligible_ids))
+    ledger_side = lookup.where(F.col("__in_ledger"))
+    return line_rows.unionByName(ledger_only_rows(ledger_side, eligible_ids))
 
 
 def reconcile_recoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
