@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = _normalize(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # One job over the two stored edge sets: any edge in one and not the other.
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             break

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoverykit.functions import rules
+from recoverykit.operators.skew import salted_join
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.sources.tables import Sources
 
@@ -23,7 +24,7 @@ def closed_writeoff_ids(closures: DataFrame) -> DataFrame:
 def flag_closures(lines: DataFrame, closures: DataFrame) -> DataFrame:
     """Adds ``closure_flag`` (P-CF11 / N-CF11) to each line without changing the row count."""
     closed = closed_writeoff_ids(closures).withColumn("__closed", F.lit(True))
-    return (lines.join(closed, "writeoff_id", "left")
+    return (salted_join(lines, closed, "writeoff_id", "left")
             .select(*lines.columns,
                     F.when(F.col("__closed"), rules.CLOSED_FLAG)
                     .otherwise(rules.OPEN_FLAG).alias("closure_flag")))

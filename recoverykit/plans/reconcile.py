@@ -5,10 +5,10 @@ Plan shape, chosen for very large extracts:
 * The ledger is reduced to its first row per write-off and joined to the
   first ERP item of its reference *before* any line is touched, so the ERP
   join runs on ledger-sized data.
-* Per-line detail then needs a single shuffle of the lines on
-  ``writeoff_id`` (the closure flag joins on the same key and reuses that
-  partitioning).  A write-off holding a large share of the lines is split by
-  adaptive skew handling, as the other side has one row per key.
+* Per-line detail then needs a single join of the lines on ``writeoff_id``
+  against that keyed side (closure flags folded in).  Write-offs holding a
+  large share of the lines are salted over several tasks, the keyed side
+  having one row per key; adaptive skew handling covers the rest.
 * Summaries never shuffle lines: lines are first reduced per write-off and
   line attributes (map-side partial aggregation), and only those partial
   sums meet the ledger.
@@ -23,6 +23,7 @@ from recoverykit.functions import rules
 from recoverykit.functions.parsing import MONEY_TYPE, TOTAL_TYPE, normalize_reference, strip_outer, total
 from recoverykit.operators.columns import fill_nulls_by_type
 from recoverykit.operators.ranking import rank_small
+from recoverykit.operators.skew import salted_join
 from recoverykit.plans.closures import closed_writeoff_ids
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.erp import first_items_for_matching
@@ -102,7 +103,8 @@ def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> Dat
     lookup = keyed_lookup(src)
     # Lines never carry a null id, so a plain equality join keeps the keyed
     # side's hash partitioning; the ledger's null id stays a ledger-only row.
-    matched = lines.join(lookup, "writeoff_id", "left")
+    # Write-offs with very many lines are salted over several tasks.
+    matched = salted_join(lines, lookup, "writeoff_id", "left")
     line_rows = matched.select(
         "writeoff_id", "upc", "reserved_on",
         F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY_TYPE).alias("cost"),
