@@ -51,6 +51,8 @@ def pivot_wide(df: DataFrame, row: str, col: str, value: str, columns: Sequence[
     wide = df.groupBy(row).pivot(col, list(columns)).agg(F.first(value))
     if rows is None:
         return wide
-    spark = df.sparkSession
-    order = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], f"__pos int, {row} string")
-    return order.join(wide, row, "left").orderBy("__pos").drop("__pos")
+    position = F.lit(len(rows))
+    for i, r in reversed(list(enumerate(rows))):
+        position = F.when(F.col(row) == r, F.lit(i)).otherwise(position)
+    return (wide.where(F.col(row).isin(*rows)).withColumn("__pos", position)
+            .orderBy("__pos").drop("__pos"))

@@ -186,6 +186,38 @@ def recovery_matrix(audit: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.col("reserved_month"), F.lit(" $"), millions(row_total), F.lit("M"))))
 
 
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
+def recovery_matrix_wide(audit: DataFrame) -> DataFrame:
+    """The recovery matrix as a wide table for the report.
+
+    Rows are reservation months in calendar order, then the total row; the
+    columns are posting months in calendar order, then the pending bucket and
+    the total.  The posting months are read from the cells (a bounded list,
+    one per month of history) so the pivot needs no extra pass.
+    """
+    cells = recovery_matrix(audit)
+    labels = cells.select("posted_month", F.try_to_date(F.concat(F.lit("01-"), "posted_month"), "dd-MMM-yy")
+                          .alias("d")).distinct().collect()
+    dated = sorted((r.d, r.posted_month) for r in labels if r.d is not None)
+    columns = [m for _, m in dated] + [rules.PENDING_MONTH, rules.TOTAL_LABEL]
+    rows = [*MONTHS, rules.TOTAL_LABEL]
+    position = F.lit(len(rows))
+    for i, r in reversed(list(enumerate(rows))):
+        position = F.when(F.col("reserved_month") == r, F.lit(i)).otherwise(position)
+    wide = (cells.groupBy("reserved_month", "row_label").pivot("posted_month", columns)
+            .agg(F.first("cost")))
+    return wide.orderBy(position).select("row_label", *columns)
+
+
+def write_recovery_matrix(spark: SparkSession, tables_dir: str, path: str) -> str:
+    """Writes the wide recovery matrix as one ordered CSV file with a header."""
+    wide = recovery_matrix_wide(audit_recoveries(spark, tables_dir))
+    wide.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    return path
+
+
 def recovery_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reservation month, cost recovered in each posting month and still pending, with totals."""
     return recovery_matrix(audit_recoveries(spark, tables_dir)).select(

@@ -270,3 +270,39 @@ def ledger_only_writeoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(rest["writeoff_id"], "case_no", "doc_type", "erp_ref", "ledger_status",
                          n.alias("extract_lines"),
                          F.when(n == 0, "absent").otherwise("ineligible").alias("reason"))
+
+
+def _line_groups(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+    """Write-off report rows of eligible lines (ledger-only rows carry no reservation)."""
+    return writeoff_summary(src, params).where(F.col("reserved_on").isNotNull())
+
+
+def recovery_rate_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier: cost charged back, cost whose document is posted in the ERP, and the rate."""
+    groups = _line_groups(Sources(spark, tables_dir))
+    recovered = F.when(F.col("found") == rules.FOUND, F.col("cost"))
+    out = groups.groupBy("carrier").agg(
+        F.countDistinct("writeoff_id").alias("writeoffs"),
+        total("cost").alias("charged_cost"),
+        total(recovered).alias("recovered_cost"))
+    return out.select(
+        "carrier", "writeoffs", "charged_cost", "recovered_cost",
+        (F.col("charged_cost") - F.col("recovered_cost")).cast(TOTAL_TYPE).alias("unrecovered_cost"),
+        F.when(F.col("charged_cost") != 0, F.col("recovered_cost").cast("double")
+               / F.col("charged_cost").cast("double")).alias("recovery_rate"))
+
+
+AGE_BUCKETS = ((30, "0-30"), (60, "31-60"), (90, "61-90"), (180, "91-180"))
+
+
+def unrecovered_aging(spark: SparkSession, tables_dir: str,
+                      params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+    """Cost not yet posted in the ERP per carrier and age at the cut-off (days since reservation)."""
+    groups = _line_groups(Sources(spark, tables_dir), params).where(F.col("found") == rules.NOT_FOUND)
+    age = F.datediff(F.lit(params.cutoff), F.col("reserved_on"))
+    bucket = F.when(age < 0, F.lit("after cut-off"))
+    for limit, label in AGE_BUCKETS:
+        bucket = bucket.when(age <= limit, F.lit(label))
+    bucket = bucket.otherwise(F.lit(">180"))
+    return (groups.groupBy("carrier", bucket.alias("age_bucket"))
+            .agg(F.countDistinct("writeoff_id").alias("writeoffs"), total("cost").alias("cost")))

@@ -692,6 +692,32 @@ UNION ALL SELECT 'case_headers', CAST(count(*) AS DECIMAL(38,2)) FROM headers
 UNION ALL SELECT 'audit_rows', CAST(count(*) AS DECIMAL(38,2)) FROM audit
 UNION ALL SELECT 'audit_cost', CAST(coalesce(sum(cost), 0) AS DECIMAL(38,2)) FROM audit"""
 
+RECOVERY_RATE_BY_CARRIER_SQL = f"""
+WITH {WRITEOFF_SUMMARY_CTE},
+g AS (
+  SELECT carrier, count(DISTINCT writeoff_id) AS writeoffs,
+         CAST(coalesce(sum(cost), 0) AS DECIMAL(38,2)) AS charged_cost,
+         CAST(coalesce(sum(cost) FILTER (WHERE found = 'Encontrado en SAP'), 0) AS DECIMAL(38,2)) AS recovered_cost
+  FROM wsum WHERE reserved_on IS NOT NULL GROUP BY carrier
+)
+SELECT carrier, writeoffs, charged_cost, recovered_cost,
+       CAST(charged_cost - recovered_cost AS DECIMAL(38,2)) AS unrecovered_cost,
+       CASE WHEN charged_cost <> 0 THEN CAST(recovered_cost AS DOUBLE) / CAST(charged_cost AS DOUBLE) END
+         AS recovery_rate
+FROM g"""
+
+UNRECOVERED_AGING_SQL = f"""
+WITH {WRITEOFF_SUMMARY_CTE},
+a AS (
+  SELECT carrier, writeoff_id, cost, DATE '2022-11-04' - reserved_on AS age
+  FROM wsum WHERE reserved_on IS NOT NULL AND found = 'No encontrado en SAP'
+)
+SELECT carrier,
+       CASE WHEN age < 0 THEN 'after cut-off' WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60'
+            WHEN age <= 90 THEN '61-90' WHEN age <= 180 THEN '91-180' ELSE '>180' END AS age_bucket,
+       count(DISTINCT writeoff_id) AS writeoffs, CAST(coalesce(sum(cost), 0) AS DECIMAL(38,2)) AS cost
+FROM a GROUP BY ALL"""
+
 # Query name -> statement.  Approximate, graph and free-form reports have
 # no exact statement and are tested against brute-force code instead.
 ORACLE_SQL: dict[str, str] = {
@@ -754,4 +780,6 @@ ORACLE_SQL: dict[str, str] = {
     "exception_sets": EXCEPTION_SETS_SQL,
     "write_cutoff_bundle": WRITE_CUTOFF_BUNDLE_SQL,
     "control_totals": CONTROL_TOTALS_SQL,
+    "recovery_rate_by_carrier": RECOVERY_RATE_BY_CARRIER_SQL,
+    "unrecovered_aging": UNRECOVERED_AGING_SQL,
 }

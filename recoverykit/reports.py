@@ -37,6 +37,7 @@ REPORT_NAMES = (
     "settlement_groups", "ingest_writeoff_extract", "snapshot_writeoff_table",
     "write_cutoff_bundle", "exception_sets", "control_totals", "stream_writeoff_extract",
     "stream_erp_items_first", "stream_keyed_amount_by_day", "stream_posting_lookup",
+    "recovery_rate_by_carrier", "unrecovered_aging",
 )
 
 

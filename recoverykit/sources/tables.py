@@ -105,3 +105,11 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def scan_table(spark: SparkSession, name_or_query: str) -> DataFrame:
+    """A whole catalog table by name, or the result of a SQL query over the catalog."""
+    text = name_or_query.strip()
+    if text.lower().startswith(("select", "with")):
+        return spark.sql(text)
+    return spark.table(text)

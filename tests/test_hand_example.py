@@ -122,3 +122,10 @@ def test_row_labels_and_money_cells(spark, hand_tables):
     rows = audit.recovery_month_matrix(spark, hand_tables).collect()
     labels = {r.reserved_month: r.row_label for r in rows}
     assert labels["Feb"] == "Feb $0M" and labels["Total"] == "Total"
+
+
+def test_wide_matrix_is_in_calendar_order(spark, hand_tables, tmp_path):
+    path = audit.write_recovery_matrix(spark, hand_tables, str(tmp_path / "matrix"))
+    wide = spark.read.option("header", True).csv(path)
+    assert wide.columns == ["row_label", "Feb-22", "May-22", "Pendiente recobro", "Total"]
+    assert [r.row_label.split(" ")[0] for r in wide.collect()] == ["Jan", "Feb", "Mar", "May", "Jun", "Nov", "Total"]
