@@ -7,7 +7,7 @@ and column pruning into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,19 +30,44 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+_SCHEMAS: dict[tuple[str, int], object] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+               .getFileStatus(p).getModificationTime())
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A landed table; its inferred schema is remembered while the files stay unchanged."""
+    path = table_path(tables_dir, name)
+    key = (path, _stamp(spark, path))
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The source tables of one cut-off, read lazily on first use."""
+    """The source tables of one cut-off, each read once, lazily, on first use.
+
+    One DataFrame per table is shared by every branch of a plan, so the
+    file listing and footer reads happen once per table.
+    """
 
     spark: SparkSession
     tables_dir: str
+    _frames: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.tables_dir, name)
+        return self._frames[name]
 
     @property
     def writeoff_lines(self) -> DataFrame:
