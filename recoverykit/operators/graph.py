@@ -7,7 +7,7 @@ Each star step is a map-side reduced ``min`` per node joined back to the
 node's edges, so a node of very high degree (one reference shared by a
 large share of all items) is aggregated by many tasks and its join is split
 by adaptive skew handling; no neighbour list is ever collected into one row.
-Edges are checkpointed to the shared checkpoint folder after every round, so
+Edges are written to the shared checkpoint folder after every round, so
 lineage stays short and a lost executor only repeats the current round.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoverykit.session import shared_dir
+from recoverykit.session import scratch_path
 
 
 def _normalize(edges: DataFrame) -> DataFrame:
@@ -40,19 +40,37 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _normalize(emitted)
 
 
+def _delete_own(spark, path: str) -> None:
+    """Removes a folder this run wrote (an earlier round's edges)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node that appears in ``edges`` (columns src, dst).
 
     The component label is the smallest node id of the component.  Nodes
     without edges are not in the input and must be added by the caller.
+    Each round's edges are written as Parquet under a fresh folder of the
+    shared checkpoint folder and read back, so a round is computed once and
+    its lineage starts at stored files.
     """
     spark = edges.sparkSession
-    shared_dir(spark)  # makes sure the checkpoint folder is set
-    e = _normalize(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+    root = scratch_path(spark, "components")
+
+    def store(df: DataFrame, i: int) -> DataFrame:
+        path = f"{root}/round={i}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    e = store(_normalize(edges), 0)
+    for i in range(1, max_rounds + 1):
+        nxt = store(_small_star(_large_star(e)), i)
         # One job over the two stored edge sets: any edge in one and not the other.
         changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
+        if i >= 2:
+            _delete_own(spark, f"{root}/round={i - 2}")
         e = nxt
         if changed == 0:
             break
