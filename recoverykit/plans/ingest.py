@@ -14,6 +14,7 @@ from recoverykit.operators.columns import non_null_counts
 from recoverykit.operators.dedupe import first_per_key
 from recoverykit.plans.erp import all_items, first_items, unparseable_items
 from recoverykit.plans.ledger import current_ledger_typed, typed_ledger
+from recoverykit.session import scratch_path
 from recoverykit.sinks.datasets import write_dataset
 from recoverykit.sources.tables import Sources, register_snapshot, table_path
 
@@ -102,6 +103,29 @@ def land_ledger(spark: SparkSession, tables_dir: str, out_root: str, cutoff: dt.
     }
 
 
+def land_case_headers(spark: SparkSession, tables_dir: str, out_root: str, cutoff: dt.date) -> dict[str, str]:
+    """Writes the case headers and a load log counting case lines read and headers made."""
+    from recoverykit.plans.audit import header_load_counts, headers_from_lines
+
+    lines = Sources(spark, tables_dir).case_lines
+    folder = f"{out_root.rstrip('/')}/cutoff={cutoff.isoformat()}"
+    return {
+        "headers": write_dataset(headers_from_lines(lines), f"{folder}/case_headers"),
+        "load_log": write_dataset(header_load_counts(lines).coalesce(1), f"{folder}/case_headers_load_log"),
+    }
+
+
+def land_unsupported_returns(spark: SparkSession, tables_dir: str, out_root: str,
+                             cutoff: dt.date) -> str:
+    """Writes the return lines lacking supporting documents with their location class."""
+    from recoverykit.plans.returns import flagged_return_lines
+
+    src = Sources(spark, tables_dir)
+    folder = f"{out_root.rstrip('/')}/cutoff={cutoff.isoformat()}"
+    return write_dataset(flagged_return_lines(src.return_lines, src.unsupported_returns),
+                         f"{folder}/unsupported_return_lines")
+
+
 def snapshot_writeoff_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole write-off extract as a catalog table, unchanged."""
     return register_snapshot(spark, table_path(tables_dir, "writeoff_lines"), "writeoff_lines_snapshot")
@@ -145,7 +169,12 @@ class CurrentLedgerTable:
                         .select(*LEDGER_STORED, "bucket"))
             incoming = existing.unionByName(incoming)
         merged = first_per_key(incoming, ["writeoff_id"], ["src_row"]).select(*LEDGER_STORED, "bucket")
-        # Cut the lineage to the table's own files before overwriting them.
-        merged = merged.checkpoint(eager=True)
-        (merged.repartition("bucket").write.mode("overwrite")
+        # Stage the merged buckets in the shared folder first, so the overwrite
+        # reads stored files rather than the table it is replacing.
+        staged = scratch_path(self.spark, "ledger_merge")
+        merged.write.mode("overwrite").parquet(staged)
+        (self.spark.read.parquet(staged).repartition("bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(staged)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

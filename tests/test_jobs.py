@@ -128,3 +128,14 @@ def test_snapshot_is_unchanged(spark, odd):
     snap = ingest.snapshot_writeoff_table(spark, odd)
     src = Sources(spark, odd).writeoff_lines
     assert _same(snap, src)
+
+
+def test_case_header_load_log_and_return_lines(spark, sf0001, out_dir):
+    cutoff = dt.date(2022, 11, 4)
+    paths = ingest.land_case_headers(spark, sf0001, out_dir, cutoff)
+    log = {r.measure: r.n for r in spark.read.parquet(paths["load_log"]).collect()}
+    assert log["case_lines"] == Sources(spark, sf0001).case_lines.count()
+    assert log["case_headers"] == spark.read.parquet(paths["headers"]).count()
+    path = ingest.land_unsupported_returns(spark, sf0001, out_dir, cutoff)
+    stored = spark.read.parquet(path)
+    assert "loc_class" in stored.columns and stored.count() > 0
