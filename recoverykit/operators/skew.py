@@ -26,27 +26,35 @@ def hot_key_rows(spark) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = 1000) -> DataFrame:
+def key_row_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key, reduced map-side; callers may reuse it (for example as the key set)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = 1000,
+             counts: DataFrame | None = None) -> DataFrame:
     """The keys holding at least ``min_rows`` rows, at most ``limit`` of them (largest first)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    counts = key_row_counts(df, key) if counts is None else counts
     return (counts.where(F.col("__n") >= min_rows).orderBy(F.desc("__n")).limit(limit)
             .select(key, F.lit(True).alias(_HOT)))
 
 
 def salted_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left",
                 salts: int = 32, min_rows: int | None = None, limit: int = 1000,
-                spread_by: Sequence[str] | None = None) -> DataFrame:
+                spread_by: Sequence[str] | None = None,
+                counts: DataFrame | None = None) -> DataFrame:
     """``big`` joined to ``keyed`` on ``key`` (plain equality), hot keys salted.
 
     ``how`` is ``left``, ``inner`` or ``left_semi``.  ``keyed`` should hold
     few rows per key (it is copied ``salts`` times for hot keys only).
     ``spread_by`` names the columns hashed to spread a hot key's rows
-    (default: every column of ``big``).
+    (default: every column of ``big``).  ``counts`` may pass a precomputed
+    :func:`key_row_counts` of ``big`` so the plan shares that aggregate.
     """
     if how not in ("left", "inner", "left_semi"):
         raise ValueError(f"unsupported join type {how}")
     min_rows = hot_key_rows(big.sparkSession) if min_rows is None else min_rows
-    hot = F.broadcast(hot_keys(big, key, min_rows, limit))
+    hot = F.broadcast(hot_keys(big, key, min_rows, limit, counts))
     spread = [F.col(f"`{c}`") for c in (spread_by or big.columns)]
     big_s = (big.join(hot, key, "left")
              .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(*spread), F.lit(salts)))

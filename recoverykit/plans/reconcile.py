@@ -23,7 +23,7 @@ from recoverykit.functions import rules
 from recoverykit.functions.parsing import MONEY_TYPE, TOTAL_TYPE, normalize_reference, strip_outer, total
 from recoverykit.operators.columns import fill_nulls_by_type
 from recoverykit.operators.ranking import rank_small
-from recoverykit.operators.skew import salted_join
+from recoverykit.operators.skew import key_row_counts, salted_join
 from recoverykit.plans.closures import closed_writeoff_ids
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.erp import first_items_for_matching
@@ -104,7 +104,8 @@ def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> Dat
     # Lines never carry a null id, so a plain equality join keeps the keyed
     # side's hash partitioning; the ledger's null id stays a ledger-only row.
     # Write-offs with very many lines are salted over several tasks.
-    matched = salted_join(lines, lookup, "writeoff_id", "left")
+    counts = key_row_counts(lines, "writeoff_id")
+    matched = salted_join(lines, lookup, "writeoff_id", "left", counts=counts)
     line_rows = matched.select(
         "writeoff_id", "upc", "reserved_on",
         F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY_TYPE).alias("cost"),
@@ -113,7 +114,7 @@ def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> Dat
         F.when(F.col("case_no").isNotNull(), rules.BOTH).otherwise(rules.EXTRACT_ONLY).alias("match"),
         *_match_columns(), "loc_label", "loc_id", "destination",
     )
-    eligible_ids = lines.select("writeoff_id").distinct()
+    eligible_ids = counts.select("writeoff_id")
     ledger_side = lookup.where(F.col("__in_ledger"))
     return line_rows.unionByName(ledger_only_rows(ledger_side, eligible_ids))
 
