@@ -6,6 +6,7 @@ keys are found first (a map-side reduced count per key, cut to the
 ``limit`` largest, so the broadcast list has a proven size bound), the large
 side's rows of those keys are spread over ``salts`` buckets by a hash of the
 row, and the keyed side's rows of those keys are copied once per bucket.
+Rows with a null key, which can never match, are spread the same way.
 Other keys join as usual (bucket 0).  Adaptive skew handling remains as a
 second line for keys beyond the list.
 """
@@ -56,8 +57,11 @@ def salted_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left",
     min_rows = hot_key_rows(big.sparkSession) if min_rows is None else min_rows
     hot = F.broadcast(hot_keys(big, key, min_rows, limit, counts))
     spread = [F.col(f"`{c}`") for c in (spread_by or big.columns)]
+    # Null keys never match, yet a shuffle would send them all to one task:
+    # they are spread like hot keys.
+    spread_row = F.col(_HOT) | F.col(key).isNull()
     big_s = (big.join(hot, key, "left")
-             .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(*spread), F.lit(salts)))
+             .withColumn(_SALT, F.when(spread_row, F.pmod(F.xxhash64(*spread), F.lit(salts)))
                          .otherwise(F.lit(0)).cast("int"))
              .drop(_HOT))
     keyed_s = (keyed.join(hot, key, "left")

@@ -46,10 +46,12 @@ def recovery_lookup(src: Sources) -> DataFrame:
     ledger = current_ledger_rows(src.recovery_ledger).withColumn(
         "erp_ref", normalize_reference("erp_ref"))
     items = first_items_for_matching(src).select(
-        "ref", "posted_on", "amount", *ITEM_ATTRS)
-    joined = ledger.join(items, ledger["erp_ref"] == items["ref"], "left")
+        F.col("ref").alias("erp_ref"), "posted_on", "amount", *ITEM_ATTRS)
+    # A reference shared by many write-offs, and the many rows without one,
+    # are spread over several tasks.
+    joined = salted_join(ledger, items, "erp_ref", "left", spread_by=["writeoff_id"])
     return joined.select(
-        ledger["writeoff_id"], "case_no", "doc_type", "ledger_status", ledger["erp_ref"],
+        "writeoff_id", "case_no", "doc_type", "ledger_status", "erp_ref",
         "posted_on", "amount", *ITEM_ATTRS, F.lit(True).alias("__in_ledger"))
 
 

@@ -74,3 +74,21 @@ def test_first_per_key_matches_pandas(spark, rows):
         key = None if k is None or (isinstance(k, float) and pd.isna(k)) else k
         expected.setdefault(key, (src_row, payload))
     assert got == expected
+
+
+def test_null_keys_are_spread_and_never_match(spark):
+    # Most rows carry no key, as many ledger rows carry no reference.
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") < 2500, F.lit(None)).otherwise(F.col("id").cast("string")).alias("k"), "id")
+    keyed = spark.createDataFrame([(None, 1), ("2600", 2)], "k string, v int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_join(big, keyed, "k", "left", salts=8, min_rows=10_000)
+        nulls = joined.where(F.col("k").isNull())
+        assert nulls.count() == 2500 and nulls.where(F.col("v").isNotNull()).count() == 0
+        assert nulls.select(F.spark_partition_id()).distinct().count() >= 4
+        assert joined.where(F.col("v") == 2).count() == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
