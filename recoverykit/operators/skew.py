@@ -46,13 +46,13 @@ def salted_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left",
                 counts: DataFrame | None = None) -> DataFrame:
     """``big`` joined to ``keyed`` on ``key`` (plain equality), hot keys salted.
 
-    ``how`` is ``left``, ``inner`` or ``left_semi``.  ``keyed`` should hold
-    few rows per key (it is copied ``salts`` times for hot keys only).
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.  ``keyed``
+    should hold few rows per key (it is copied ``salts`` times for hot keys only).
     ``spread_by`` names the columns hashed to spread a hot key's rows
     (default: every column of ``big``).  ``counts`` may pass a precomputed
     :func:`key_row_counts` of ``big`` so the plan shares that aggregate.
     """
-    if how not in ("left", "inner", "left_semi"):
+    if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     min_rows = hot_key_rows(big.sparkSession) if min_rows is None else min_rows
     hot = F.broadcast(hot_keys(big, key, min_rows, limit, counts))

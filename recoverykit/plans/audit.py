@@ -12,6 +12,7 @@ from recoverykit.functions.parsing import (
 )
 from recoverykit.operators.pivot import cells_with_margins
 from recoverykit.operators.ranking import rank_small
+from recoverykit.operators.skew import salted_join
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.ledger import current_ledger_rows
 from recoverykit.plans.params import DEFAULT_PARAMS, CutoffParams
@@ -96,10 +97,11 @@ def audit_rows(writeoff_groups: DataFrame, headers: DataFrame,
     stripped = (writeoff_groups
                 .withColumn("doc_type", rules.canonical_doc_type(strip_outer("doc_type")))
                 .withColumn("ledger_status", strip_outer("ledger_status")))
-    h = headers.select(F.col("case_no").alias("__case_no"),
-                       F.col("created_on").alias("case_created_on"), "case_owner", "case_state",
-                       "case_cost")
-    joined = stripped.join(h, stripped["case_no"] == h["__case_no"], "left")
+    h = headers.select("case_no", F.col("created_on").alias("case_created_on"), "case_owner",
+                       "case_state", "case_cost")
+    # Rows without a case number never match and are spread, like very large cases.
+    joined = salted_join(stripped, h, "case_no", "left",
+                         spread_by=["writeoff_id", "erp_ref", "loc_label", "reserved_on"])
     comment, flag = comment_expression(params)
     return joined.select(*[c for c in AUDIT_COLUMNS if c not in ("comment", "early")],
                          comment.alias("comment"), flag.alias("early"), *extra)

@@ -42,9 +42,10 @@ def closure_gap_sets(lines: DataFrame, closures: DataFrame) -> tuple[DataFrame,
     closed = third_party_closures(closures)
     closed_ids = closed.select("writeoff_id").distinct()
     line_ids = lines.select("writeoff_id").distinct()
-    # Lines never carry a null id: a null closure id is kept by the plain anti join.
-    without_closure = lines.join(closed_ids, "writeoff_id", "left_anti")
-    without_line = closed.join(line_ids, "writeoff_id", "left_anti")
+    # Lines never carry a null id: a null closure id is kept by the anti join,
+    # and closures without an id are spread rather than sent to one task.
+    without_closure = salted_join(lines, closed_ids, "writeoff_id", "left_anti")
+    without_line = salted_join(closed, line_ids, "writeoff_id", "left_anti")
     return without_closure, without_line
 
 
