@@ -40,6 +40,21 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = 1000,
             .select(key, F.lit(True).alias(_HOT)))
 
 
+def null_spread_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left",
+                     salts: int = 32, spread_by: Sequence[str] | None = None) -> DataFrame:
+    """``big`` joined to ``keyed`` on ``key``, rows of ``big`` with a null key spread.
+
+    Null keys never match, yet a shuffle sends them all to one task.  Here
+    they get one of ``salts`` buckets by a hash of the row while every other
+    row, and the whole keyed side, stays in bucket 0; no counting pass is
+    needed, so this suits a large side that is itself expensive to compute.
+    """
+    spread = [F.col(f"`{c}`") for c in (spread_by or big.columns)]
+    big_s = big.withColumn(_SALT, F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*spread), F.lit(salts)))
+                           .otherwise(F.lit(0)).cast("int"))
+    return big_s.join(keyed.withColumn(_SALT, F.lit(0)), [key, _SALT], how).drop(_SALT)
+
+
 def salted_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left",
                 salts: int = 32, min_rows: int | None = None, limit: int = 1000,
                 spread_by: Sequence[str] | None = None,

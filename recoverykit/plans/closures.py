@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoverykit.functions import rules
-from recoverykit.operators.skew import salted_join
+from recoverykit.operators.skew import null_spread_join, salted_join
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.sources.tables import Sources
 
@@ -45,7 +45,7 @@ def closure_gap_sets(lines: DataFrame, closures: DataFrame) -> tuple[DataFrame,
     # Lines never carry a null id: a null closure id is kept by the anti join,
     # and closures without an id are spread rather than sent to one task.
     without_closure = salted_join(lines, closed_ids, "writeoff_id", "left_anti")
-    without_line = salted_join(closed, line_ids, "writeoff_id", "left_anti")
+    without_line = null_spread_join(closed, line_ids, "writeoff_id", "left_anti")
     return without_closure, without_line
 
 

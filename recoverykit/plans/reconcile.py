@@ -23,7 +23,7 @@ from recoverykit.functions import rules
 from recoverykit.functions.parsing import MONEY_TYPE, TOTAL_TYPE, normalize_reference, strip_outer, total
 from recoverykit.operators.columns import fill_nulls_by_type
 from recoverykit.operators.ranking import rank_small
-from recoverykit.operators.skew import key_row_counts, salted_join
+from recoverykit.operators.skew import key_row_counts, null_spread_join, salted_join
 from recoverykit.plans.closures import closed_writeoff_ids
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.erp import first_items_for_matching
@@ -47,9 +47,8 @@ def recovery_lookup(src: Sources) -> DataFrame:
         "erp_ref", normalize_reference("erp_ref"))
     items = first_items_for_matching(src).select(
         F.col("ref").alias("erp_ref"), "posted_on", "amount", *ITEM_ATTRS)
-    # A reference shared by many write-offs, and the many rows without one,
-    # are spread over several tasks.
-    joined = salted_join(ledger, items, "erp_ref", "left", spread_by=["writeoff_id"])
+    # The many ledger rows without a reference are spread over several tasks.
+    joined = null_spread_join(ledger, items, "erp_ref", "left", spread_by=["writeoff_id"])
     return joined.select(
         "writeoff_id", "case_no", "doc_type", "ledger_status", "erp_ref",
         "posted_on", "amount", *ITEM_ATTRS, F.lit(True).alias("__in_ledger"))
