@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     def store(df: DataFrame, i: int) -> DataFrame:
         path = f"{root}/round={i}"
         df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     e = store(_normalize(edges), 0)
     for i in range(1, max_rounds + 1):
