@@ -89,8 +89,9 @@ def posting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = (all_items(Sources(spark, tables_dir), ["src_file", "src_row", "erp_ref", "amount"])
              .withColumn("ref", normalize_reference("erp_ref"))
              .where(F.col("ref").isNotNull()))
-    ranked = rank_within_key(items, ["ref"], ORDER, name="position", count_name="copies")
-    return (ranked.where(F.col("copies") >= 2)
+    ranked = rank_within_key(items, ["ref"], ORDER, name="position", count_name="copies",
+                             min_count=2)
+    return (ranked
             .select("src_file", "src_row", "ref", parse_money("amount").alias("amount"),
                     F.col("copies").cast("bigint"), F.col("position").cast("bigint")))
 

@@ -44,8 +44,8 @@ def ledger_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows of write-offs with several rows, and which one the reconciliation keeps."""
     ledger = Sources(spark, tables_dir).recovery_ledger.where(F.col("writeoff_id").isNotNull())
     ranked = rank_within_key(ledger.select(*LEDGER_KEY_COLUMNS), ["writeoff_id"], ["src_row"],
-                             name="position", count_name="copies")
-    return (ranked.where(F.col("copies") >= 2)
+                             name="position", count_name="copies", min_count=2)
+    return (ranked
             .select("src_row", "writeoff_id", "case_no", "doc_type", "erp_ref", "ledger_status",
                     F.col("copies").cast("bigint"),
                     F.col("position").cast("bigint")))

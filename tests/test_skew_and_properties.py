@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recoverykit.functions.parsing import parse_money
 from recoverykit.operators.columns import sentinel_to_null
-from recoverykit.operators.dedupe import first_per_key
+from recoverykit.operators.dedupe import first_per_key, rank_within_key
 from recoverykit.operators.skew import salted_join
 from recoverykit.plans import reconcile
 
@@ -92,3 +92,39 @@ def test_null_keys_are_spread_and_never_match(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.sampled_from(["f1", "f2"]),
+                          st.integers(-40, 200)),
+                min_size=1, max_size=60, unique_by=lambda t: (t[1], t[2])),
+       st.integers(1, 3))
+def test_rank_within_key_matches_pandas(spark, rows, min_count):
+    df = spark.createDataFrame(rows, "k string, src_file string, src_row long")
+    # Blocks of four positions, so a key's rows span many blocks.
+    ranked = rank_within_key(df, ["k"], ["src_file", "src_row"], count_name="copies",
+                             min_count=min_count, block_bits=2)
+    got = sorted((r.k, r.src_file, r.src_row, r.position, r.copies) for r in ranked.collect())
+    frame = pd.DataFrame(rows, columns=["k", "src_file", "src_row"])
+    frame = frame.sort_values(["k", "src_file", "src_row"])
+    frame["position"] = frame.groupby("k").cumcount() + 1
+    frame["copies"] = frame.groupby("k")["src_row"].transform("size")
+    frame = frame[frame["copies"] >= min_count]
+    assert got == sorted(frame.itertuples(index=False, name=None))
+
+
+def test_hot_key_ranking_is_split_over_blocks(spark):
+    # One key holds most rows; its ranking must not run in one task.
+    df = spark.range(0, 20_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).otherwise(F.lit("hot")).alias("k"),
+        F.col("id").alias("src_row"))
+    ranked = rank_within_key(df, ["k"], ["src_row"], count_name="copies", min_count=2,
+                             block_bits=10)
+    hot = ranked.where(F.col("k") == "hot")
+    assert hot.count() == 18_000
+    stats = hot.agg(F.min("position"), F.max("position"), F.countDistinct("position"),
+                    F.max("copies")).first()
+    assert tuple(stats) == (1, 18_000, 18_000, 18_000)
+    assert hot.select(F.spark_partition_id()).distinct().count() >= 4
+    first_rows = hot.where(F.col("position") <= 3).orderBy("position").select("src_row")
+    assert [r.src_row for r in first_rows.collect()] == [1, 2, 3]
