@@ -138,6 +138,23 @@ def pending_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), total("cost").alias("cost"))
 
 
+def stale_pending_documents(spark: SparkSession, tables_dir: str,
+                            params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+    """Pending accounting documents left open too long, for escalation.
+
+    Same grouping as the pending report, with the oldest reservation and the
+    days from it to the cut-off; only documents pending for more than
+    ``stale_pending_days`` days are kept.
+    """
+    audit = audit_recoveries(spark, tables_dir).where(F.col("comment") == rules.PENDING_COMMENT)
+    days = F.datediff(F.lit(params.cutoff), F.col("reserved_on")).cast("int")
+    return (audit.groupBy("writeoff_id", "doc_type", "erp_ref")
+            .agg(F.min("reserved_on").alias("reserved_on"), F.count(F.lit(1)).alias("rows"),
+                 total("cost").alias("cost"))
+            .withColumn("days_pending", days)
+            .where(F.col("days_pending") > params.stale_pending_days))
+
+
 def document_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reference and posted amount: entries, cost charged and the balance left."""
     audit = audit_recoveries(spark, tables_dir).where(F.col("erp_ref").isNotNull())

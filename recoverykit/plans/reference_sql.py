@@ -483,6 +483,15 @@ WITH {AUDIT_CTE}
 SELECT writeoff_id, doc_type, erp_ref, count(*) AS rows, CAST(coalesce(sum(cost), 0) AS DECIMAL(38,2)) AS cost
 FROM audit WHERE comment = 'Docuemento contable pendiente' GROUP BY ALL"""
 
+STALE_PENDING_DOCUMENTS_SQL = f"""
+WITH {AUDIT_CTE}
+SELECT writeoff_id, doc_type, erp_ref, min(reserved_on) AS reserved_on, count(*) AS rows,
+       CAST(coalesce(sum(cost), 0) AS DECIMAL(38,2)) AS cost,
+       CAST(DATE '2022-11-04' - min(reserved_on) AS INTEGER) AS days_pending
+FROM audit WHERE comment = 'Docuemento contable pendiente'
+GROUP BY writeoff_id, doc_type, erp_ref
+HAVING DATE '2022-11-04' - min(reserved_on) > 60"""
+
 DOCUMENT_BALANCE_SQL = f"""
 WITH {AUDIT_CTE}
 SELECT erp_ref, amount, count(entry_type) AS entries, CAST(coalesce(sum(cost), 0) AS DECIMAL(38,2)) AS cost,
@@ -755,6 +764,7 @@ ORACLE_SQL: dict[str, str] = {
     "cost_by_comment": COST_BY_COMMENT_SQL,
     "unclassified_statuses": UNCLASSIFIED_STATUSES_SQL,
     "pending_documents": PENDING_DOCUMENTS_SQL,
+    "stale_pending_documents": STALE_PENDING_DOCUMENTS_SQL,
     "document_balance": DOCUMENT_BALANCE_SQL,
     "posted_amount_by_month": POSTED_AMOUNT_BY_MONTH_SQL,
     "month_by_month_counts": MONTH_BY_MONTH_COUNTS_SQL,

@@ -28,7 +28,8 @@ REPORT_NAMES = (
     "recovery_lag_quantiles", "recovery_state_by_status", "detail_with_sentinels",
     "writeoff_match_status", "ledger_only_writeoffs", "case_headers", "duplicate_case_headers",
     "audit_recoveries", "cost_by_comment", "unclassified_statuses", "pending_documents",
-    "document_balance", "posted_amount_by_month", "month_by_month_counts", "recovery_month_matrix",
+    "stale_pending_documents", "document_balance", "posted_amount_by_month",
+    "month_by_month_counts", "recovery_month_matrix",
     "recovery_matrix_formatted", "waiting_month_matrix", "aged_unrecovered", "early_postings",
     "case_vs_writeoff_cost", "product_line_recovery", "unsupported_return_lines",
     "unsupported_returns_by_location", "unsupported_return_cost", "location_class",
