@@ -4,40 +4,43 @@ Implements the alternating Large-Star / Small-Star algorithm of Kiveris,
 Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
 MapReduce and Beyond" (SoCC 2014), which converges in O(log^2 n) rounds.
 Each star step is a map-side reduced ``min`` per node joined back to the
-node's edges, so a node of very high degree (one reference shared by a
-large share of all items) is aggregated by many tasks and its join is split
-by adaptive skew handling; no neighbour list is ever collected into one row.
-Edges are written to the shared checkpoint folder after every round, so
-lineage stays short and a lost executor only repeats the current round.
+node's edges.  The join shuffles both sides afresh (see
+:mod:`recoverykit.operators.skew`), so adaptive execution splits the edges of
+a node of very high degree over many tasks; no neighbour list is ever
+collected into one row.  Edges are written to the shared checkpoint folder
+after every round, so lineage stays short and a lost executor only repeats
+the current round.  Whether a round changed anything is known from a row
+count and hash totals taken while its edges are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from recoverykit.operators.skew import splittable_join
 from recoverykit.session import scratch_path
 
 
-def _normalize(edges: DataFrame) -> DataFrame:
-    """Distinct undirected edges as (u, v) with u > v, self loops removed."""
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Edges as (u, v) with u > v, self loops removed."""
     return (edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-            .where(F.col("u") != F.col("v")).distinct())
+            .where(F.col("u") != F.col("v")))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    emitted = both.join(m, "u").where(F.col("v") > F.col("u")).select(
+    emitted = splittable_join(both, m, "u", "inner").where(F.col("v") > F.col("u")).select(
         F.col("v").alias("src"), F.col("m").alias("dst"))
-    return _normalize(emitted)
+    return _undirected(emitted)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     m = e.groupBy("u").agg(F.min("v").alias("m"))
-    emitted = (e.join(m, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    emitted = (splittable_join(e, m, "u", "inner").select(F.col("v").alias("src"), F.col("m").alias("dst"))
                .unionByName(m.select(F.col("u").alias("src"), F.col("m").alias("dst"))))
-    return _normalize(emitted)
+    return _undirected(emitted).distinct()
 
 
 def _delete_own(spark, path: str) -> None:
@@ -59,24 +62,25 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     spark = edges.sparkSession
     root = scratch_path(spark, "components")
 
-    def store(df: DataFrame, i: int) -> DataFrame:
-        path = f"{root}/round={i}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+    def store(df: DataFrame, i: int) -> tuple[DataFrame, dict]:
+        path, seen = f"{root}/round={i}", Observation()
+        (df.observe(seen, F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("u", "v")).alias("uv"),
+                    F.bit_xor(F.xxhash64("v", "u")).alias("vu"))
+         .write.mode("overwrite").parquet(path))
+        return spark.read.schema(df.schema).parquet(path), seen.get
 
-    e = store(_normalize(edges), 0)
+    e, before = store(_undirected(edges).distinct(), 0)
     for i in range(1, max_rounds + 1):
-        nxt = store(_small_star(_large_star(e)), i)
-        # One job over the two stored edge sets: any edge in one and not the other.
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
+        if not before["rows"]:
+            break
+        e, after = store(_small_star(_large_star(e)), i)
         if i >= 2:
             _delete_own(spark, f"{root}/round={i - 2}")
-        e = nxt
-        if changed == 0:
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged edges form stars (node, centre) with the centre the component minimum.
     leaves = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    centres = e.select(F.col("v").alias("node"), F.col("v").alias("component"))
-    return leaves.unionByName(centres).distinct()
+    return leaves.unionByName(e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

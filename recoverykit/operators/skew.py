@@ -1,14 +1,13 @@
-"""Joins of a large table to a side keyed by the join key, with hot keys salted.
-
-One write-off, return or reference may hold a large share of all rows.  In
-a plain shuffle join all rows of that key go to one task.  Here the hot
-keys are found first (a map-side reduced count per key, cut to the
-``limit`` largest, so the broadcast list has a proven size bound), the large
-side's rows of those keys are spread over ``salts`` buckets by a hash of the
-row, and the keyed side's rows of those keys are copied once per bucket.
-Rows with a null key, which can never match, are spread the same way.
-Other keys join as usual (bucket 0).  Adaptive skew handling remains as a
-second line for keys beyond the list.
+"""Joins on a key that may be null or hold a large share of all rows.
+
+Adaptive execution splits an oversized partition of a join by itself, at any
+size and without counting keys first, but only where both sides are shuffled
+for that join.  A side that was just aggregated on the same key is already
+partitioned by it, so Spark reuses that partitioning and can no longer split
+the other side.  The joins here add a second key column derived from the
+first, which always asks for a fresh shuffle of both sides.  Rows with a null
+key, which can never match, get a hash of the row instead, so they spread
+over all tasks.
 """
 
 from __future__ import annotations
@@ -18,69 +17,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_CONF = "spark.recoverykit.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-_SALT, _HOT = "__salt", "__hot"
-
-
-def hot_key_rows(spark) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def key_row_counts(df: DataFrame, key: str) -> DataFrame:
-    """Rows per key, reduced map-side; callers may reuse it (for example as the key set)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = 1000,
-             counts: DataFrame | None = None) -> DataFrame:
-    """The keys holding at least ``min_rows`` rows, at most ``limit`` of them (largest first)."""
-    counts = key_row_counts(df, key) if counts is None else counts
-    return (counts.where(F.col("__n") >= min_rows).orderBy(F.desc("__n")).limit(limit)
-            .select(key, F.lit(True).alias(_HOT)))
-
-
-def null_spread_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left",
-                     salts: int = 32, spread_by: Sequence[str] | None = None) -> DataFrame:
-    """``big`` joined to ``keyed`` on ``key``, rows of ``big`` with a null key spread.
-
-    Null keys never match, yet a shuffle sends them all to one task.  Here
-    they get one of ``salts`` buckets by a hash of the row while every other
-    row, and the whole keyed side, stays in bucket 0; no counting pass is
-    needed, so this suits a large side that is itself expensive to compute.
-    """
-    spread = [F.col(f"`{c}`") for c in (spread_by or big.columns)]
-    big_s = big.withColumn(_SALT, F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*spread), F.lit(salts)))
-                           .otherwise(F.lit(0)).cast("int"))
-    return big_s.join(keyed.withColumn(_SALT, F.lit(0)), [key, _SALT], how).drop(_SALT)
+_SPREAD = "__spread"
 
 
-def salted_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left",
-                salts: int = 32, min_rows: int | None = None, limit: int = 1000,
-                spread_by: Sequence[str] | None = None,
-                counts: DataFrame | None = None) -> DataFrame:
-    """``big`` joined to ``keyed`` on ``key`` (plain equality), hot keys salted.
+def splittable_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left",
+                    spread_by: Sequence[str] | None = None) -> DataFrame:
+    """``big`` joined to ``keyed`` on ``key`` (plain equality), hot keys split at runtime.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.  ``keyed``
-    should hold few rows per key (it is copied ``salts`` times for hot keys only).
-    ``spread_by`` names the columns hashed to spread a hot key's rows
-    (default: every column of ``big``).  ``counts`` may pass a precomputed
-    :func:`key_row_counts` of ``big`` so the plan shares that aggregate.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``spread_by`` names the columns hashed to spread rows whose key is null
+    (default: every column of ``big``).
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    min_rows = hot_key_rows(big.sparkSession) if min_rows is None else min_rows
-    hot = F.broadcast(hot_keys(big, key, min_rows, limit, counts))
-    spread = [F.col(f"`{c}`") for c in (spread_by or big.columns)]
-    # Null keys never match, yet a shuffle would send them all to one task:
-    # they are spread like hot keys.
-    spread_row = F.col(_HOT) | F.col(key).isNull()
-    big_s = (big.join(hot, key, "left")
-             .withColumn(_SALT, F.when(spread_row, F.pmod(F.xxhash64(*spread), F.lit(salts)))
-                         .otherwise(F.lit(0)).cast("int"))
-             .drop(_HOT))
-    keyed_s = (keyed.join(hot, key, "left")
-               .withColumn(_SALT, F.explode(
-                   F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-               .drop(_HOT))
-    return big_s.join(keyed_s, [key, _SALT], how).drop(_SALT)
+    row = [F.col(f"`{c}`") for c in (spread_by or big.columns)]
+    big = big.withColumn(_SPREAD, F.when(F.col(key).isNull(), F.xxhash64(*row)).otherwise(F.xxhash64(key)))
+    keyed = keyed.withColumn(_SPREAD, F.xxhash64(key))
+    return big.join(keyed, [key, _SPREAD], how).drop(_SPREAD)

@@ -12,7 +12,7 @@ from recoverykit.functions.parsing import (
 )
 from recoverykit.operators.pivot import cells_with_margins
 from recoverykit.operators.ranking import rank_small
-from recoverykit.operators.skew import null_spread_join
+from recoverykit.operators.skew import splittable_join
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.ledger import current_ledger_rows
 from recoverykit.plans.params import DEFAULT_PARAMS, CutoffParams
@@ -100,7 +100,7 @@ def audit_rows(writeoff_groups: DataFrame, headers: DataFrame,
     h = headers.select("case_no", F.col("created_on").alias("case_created_on"), "case_owner",
                        "case_state", "case_cost")
     # Rows without a case number never match and are spread over several tasks.
-    joined = null_spread_join(stripped, h, "case_no", "left",
+    joined = splittable_join(stripped, h, "case_no", "left",
                          spread_by=["writeoff_id", "erp_ref", "loc_label", "reserved_on"])
     comment, flag = comment_expression(params)
     return joined.select(*[c for c in AUDIT_COLUMNS if c not in ("comment", "early")],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoverykit.functions import rules
-from recoverykit.operators.skew import null_spread_join, salted_join
+from recoverykit.operators.skew import splittable_join
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.sources.tables import Sources
 
@@ -24,7 +24,7 @@ def closed_writeoff_ids(closures: DataFrame) -> DataFrame:
 def flag_closures(lines: DataFrame, closures: DataFrame) -> DataFrame:
     """Adds ``closure_flag`` (P-CF11 / N-CF11) to each line without changing the row count."""
     closed = closed_writeoff_ids(closures).withColumn("__closed", F.lit(True))
-    return (salted_join(lines, closed, "writeoff_id", "left")
+    return (splittable_join(lines, closed, "writeoff_id", "left")
             .select(*lines.columns,
                     F.when(F.col("__closed"), rules.CLOSED_FLAG)
                     .otherwise(rules.OPEN_FLAG).alias("closure_flag")))
@@ -44,8 +44,8 @@ def closure_gap_sets(lines: DataFrame, closures: DataFrame) -> tuple[DataFrame,
     line_ids = lines.select("writeoff_id").distinct()
     # Lines never carry a null id: a null closure id is kept by the anti join,
     # and closures without an id are spread rather than sent to one task.
-    without_closure = salted_join(lines, closed_ids, "writeoff_id", "left_anti")
-    without_line = null_spread_join(closed, line_ids, "writeoff_id", "left_anti")
+    without_closure = splittable_join(lines, closed_ids, "writeoff_id", "left_anti")
+    without_line = splittable_join(closed, line_ids, "writeoff_id", "left_anti")
     return without_closure, without_line
 
 

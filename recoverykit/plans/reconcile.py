@@ -7,7 +7,7 @@ Plan shape, chosen for very large extracts:
   join runs on ledger-sized data.
 * Per-line detail then needs a single join of the lines on ``writeoff_id``
   against that keyed side (closure flags folded in).  Write-offs holding a
-  large share of the lines are salted over several tasks, the keyed side
+  large share of the lines are split over several tasks, the keyed side
   having one row per key; adaptive skew handling covers the rest.
 * Summaries never shuffle lines: lines are first reduced per write-off and
   line attributes (map-side partial aggregation), and only those partial
@@ -23,7 +23,7 @@ from recoverykit.functions import rules
 from recoverykit.functions.parsing import MONEY_TYPE, TOTAL_TYPE, normalize_reference, strip_outer, total
 from recoverykit.operators.columns import fill_nulls_by_type
 from recoverykit.operators.ranking import rank_small
-from recoverykit.operators.skew import key_row_counts, null_spread_join, salted_join
+from recoverykit.operators.skew import splittable_join
 from recoverykit.plans.closures import closed_writeoff_ids
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.erp import first_items_for_matching
@@ -48,7 +48,7 @@ def recovery_lookup(src: Sources) -> DataFrame:
     items = first_items_for_matching(src).select(
         F.col("ref").alias("erp_ref"), "posted_on", "amount", *ITEM_ATTRS)
     # The many ledger rows without a reference are spread over several tasks.
-    joined = null_spread_join(ledger, items, "erp_ref", "left", spread_by=["writeoff_id"])
+    joined = splittable_join(ledger, items, "erp_ref", "left", spread_by=["writeoff_id"])
     return joined.select(
         "writeoff_id", "case_no", "doc_type", "ledger_status", "erp_ref",
         "posted_on", "amount", *ITEM_ATTRS, F.lit(True).alias("__in_ledger"))
@@ -104,9 +104,8 @@ def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> Dat
     lookup = keyed_lookup(src)
     # Lines never carry a null id, so a plain equality join keeps the keyed
     # side's hash partitioning; the ledger's null id stays a ledger-only row.
-    # Write-offs with very many lines are salted over several tasks.
-    counts = key_row_counts(lines, "writeoff_id")
-    matched = salted_join(lines, lookup, "writeoff_id", "left", counts=counts)
+    # Write-offs with very many lines are split over several tasks at runtime.
+    matched = splittable_join(lines, lookup, "writeoff_id", "left")
     line_rows = matched.select(
         "writeoff_id", "upc", "reserved_on",
         F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY_TYPE).alias("cost"),
@@ -115,7 +114,7 @@ def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> Dat
         F.when(F.col("case_no").isNotNull(), rules.BOTH).otherwise(rules.EXTRACT_ONLY).alias("match"),
         *_match_columns(), "loc_label", "loc_id", "destination",
     )
-    eligible_ids = counts.select("writeoff_id")
+    eligible_ids = lines.select("writeoff_id").distinct()
     ledger_side = lookup.where(F.col("__in_ledger"))
     return line_rows.unionByName(ledger_only_rows(ledger_side, eligible_ids))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recoverykit.functions import rules
 from recoverykit.functions.parsing import approx_distinct, parse_money, total
-from recoverykit.operators.skew import salted_join
+from recoverykit.operators.skew import splittable_join
 from recoverykit.sources.tables import Sources
 
 RETURN_COLUMNS = ["return_no", "loc_id", "upc", "qty", "cost", "returned_on", "reason"]
@@ -19,7 +19,7 @@ def flagged_return_lines(returns: DataFrame, flagged: DataFrame) -> DataFrame:
     """Return lines whose number (exact text) is flagged; a line appears once however often
     its number is flagged, and repeated lines stay."""
     numbers = flagged.select("return_no").distinct()
-    return (salted_join(returns, numbers, "return_no", "left_semi")
+    return (splittable_join(returns, numbers, "return_no", "left_semi")
             .withColumn("loc_class", rules.location_class("loc_id")))
 
 

@@ -155,19 +155,3 @@ def test_keep_first_survives_repartitioning(spark, tables):
     a = first_per_key(ledger, ["writeoff_id"], ["src_row"])
     b = first_per_key(ledger.repartition(7, "src_row"), ["writeoff_id"], ["src_row"])
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-@pytest.mark.parametrize("name", ["reconcile_recoveries", "closure_flags", "unsupported_return_lines",
-                                  "unsupported_returns_by_location"])
-def test_salted_hot_keys_give_the_same_rows(spark, tables, name):
-    from recoverykit.operators.skew import HOT_KEY_ROWS_CONF
-    from recoverykit.plans.reference_sql import ORACLE_SQL
-    from recoverykit.reports import report
-    from tests.compare import assert_same
-    spark.conf.set(HOT_KEY_ROWS_CONF, "20")
-    try:
-        df = report(name)(spark, tables)
-        assert "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
-        assert_same(df, tables, ORACLE_SQL[name])
-    finally:
-        spark.conf.unset(HOT_KEY_ROWS_CONF)

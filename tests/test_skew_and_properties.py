@@ -1,4 +1,4 @@
-"""Hot-key salting spreads work; property tests of parsers and keep-first."""
+"""Hot keys are split; property tests of parsers and keep-first."""
 
 from __future__ import annotations
 
@@ -13,29 +13,32 @@ from pyspark.sql import functions as F
 from recoverykit.functions.parsing import parse_money
 from recoverykit.operators.columns import sentinel_to_null
 from recoverykit.operators.dedupe import first_per_key, rank_within_key
-from recoverykit.operators.skew import salted_join
+from recoverykit.operators.skew import splittable_join
 from recoverykit.plans import reconcile
 
 
-def test_hot_key_rows_are_spread_over_several_tasks(spark):
-    # One key holds most rows, the way one bulk write-off holds a large share of lines.
-    big = spark.range(0, 4000).select(
-        F.when(F.col("id") < 3000, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("k"),
-        F.col("id"))
-    keyed = spark.range(0, 4000).select(
-        F.when(F.col("id") == 0, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("k"),
-        F.lit(1).alias("v")).where((F.col("id") == 0) | (F.col("id") >= 3000))
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_hot_key_join_is_split_at_runtime(spark):
+    # One key holds most rows; the keyed side comes from an aggregate on the same key.
+    big = spark.range(0, 60_000).select(
+        F.when(F.col("id") < 50_000, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("k"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    keyed = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
     try:
-        joined = salted_join(big, keyed, "k", "left", salts=8, min_rows=100)
-        parts = (joined.where(F.col("k") == "HOT").select(F.spark_partition_id().alias("p"))
-                 .distinct().count())
-        assert joined.count() == 4000 and joined.where(F.col("v").isNull()).count() == 0
-        assert parts >= 4
+        joined = splittable_join(big, keyed, "k", "left")
+        rows = joined.collect()
+        assert len(rows) == 60_000
+        assert all(r.n == (50_000 if r.k == "HOT" else 1) for r in rows)
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
 
 
 def test_sentinels_round_trip_to_the_detail(spark, sf0001):
@@ -84,7 +87,7 @@ def test_null_keys_are_spread_and_never_match(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = salted_join(big, keyed, "k", "left", salts=8, min_rows=10_000)
+        joined = splittable_join(big, keyed, "k", "left")
         nulls = joined.where(F.col("k").isNull())
         assert nulls.count() == 2500 and nulls.where(F.col("v").isNotNull()).count() == 0
         assert nulls.select(F.spark_partition_id()).distinct().count() >= 4
