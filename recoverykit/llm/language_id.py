@@ -129,7 +129,8 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS,
             for text, lang in zip(batch["text"], batch["lang"]):
                 if (vector := build.profile(text)) is not None:
                     sums[lang] = sums.get(lang, 0) + _unit(vector).astype(np.float64)
-        yield pd.DataFrame({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]})
 
     # The sample is small, so a few tasks hold it and send one vector a language each.
     parts = labelled.where(keep).repartition(12).mapInPandas(bundle, "lang string, bundle array<double>").collect()
