@@ -39,8 +39,9 @@ class Profiler:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes = np.empty(0, np.int64)  # sorted
-        self.vectors = np.empty((0, self.dimensions), np.float32)
+        self.codes = np.empty(0, np.int64)  # known n-grams, sorted
+        self.at = np.empty(0, np.int64)  # and the row of each in vectors
+        self.vectors = np.empty((1024, self.dimensions), np.float32)
 
     def _letter_vector(self, code: int) -> np.ndarray:
         if code not in self.letters:
@@ -55,21 +56,25 @@ class Profiler:
         return bound
 
     def _rows(self, codes: np.ndarray) -> np.ndarray:
-        """Where the vectors of these n-grams are, after adding missing ones."""
-        at = np.searchsorted(self.codes, codes)
-        known = at < len(self.codes)
-        known[known] = self.codes[at[known]] == codes[known]
+        """Where the vectors of these sorted n-grams are, after adding missing ones."""
+        place = np.searchsorted(self.codes, codes)
+        known = place < len(self.codes)
+        known[known] = self.codes[place[known]] == codes[known]
         if known.all():
-            return at
+            return self.at[place]
         if len(self.codes) + len(codes) > self.cache_rows:
             self._forget()
-            known[:] = False
-        new = codes[~known]
-        merged = np.concatenate([self.codes, new])
-        order = np.argsort(merged)
-        self.vectors = np.concatenate([self.vectors, [self._bind(int(c)) for c in new]]).astype(np.float32)[order]
-        self.codes = merged[order]
-        return np.searchsorted(self.codes, codes)
+            return self._rows(codes)
+        new, used = codes[~known], len(self.codes)
+        if used + len(new) > len(self.vectors):
+            room = np.empty((max(2 * len(self.vectors), used + len(new)), self.dimensions), np.float32)
+            room[:used] = self.vectors[:used]
+            self.vectors = room
+        for i, code in enumerate(new, used):
+            self.vectors[i] = self._bind(int(code))
+        self.codes = np.insert(self.codes, place[~known], new)
+        self.at = np.insert(self.at, place[~known], np.arange(used, used + len(new)))
+        return self.at[np.searchsorted(self.codes, codes)]
 
     def profile(self, text: str | None) -> np.ndarray | None:
         """The text's bundled vector; None for a text without letters."""

@@ -102,9 +102,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     plan = round_plan({s: -(-n // block_rows) for s, n in rows.items()}, shares)
 
     # A row's number within its group: rows are bucketed by their hash, so no group sits in one task.
-    bits = max(0, math.ceil(math.log2(max(rows.values()) / rows_per_bucket)))
-    bucket = F.shiftright(F.col("__order"), 63 - bits) if bits else F.lit(0).cast("long")
-    keyed = keyed.withColumn("__bucket", bucket)
+    bits = max(6, math.ceil(math.log2(max(rows.values()) / rows_per_bucket)))
+    keyed = keyed.withColumn("__bucket", F.shiftright("__order", 64 - bits))
     before = Window.partitionBy("mix_group").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (keyed.groupBy("mix_group", "__bucket").count()
                .withColumn("__before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count"))
