@@ -2,6 +2,7 @@
 
     python -m recoverykit REPORT --tables DIR --out DIR [--format parquet|csv]
     python -m recoverykit cutoff --tables DIR --out DIR [--run-date YYYY-MM-DD]
+        [--cutoff YYYY-MM-DD] [--since YYYY-MM-DD] [--aged-before YYYY-MM-DD]
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import argparse
 import datetime as dt
 
 from recoverykit.plans.cutoff import run_cutoff
+from recoverykit.plans.params import DEFAULT_PARAMS, CutoffParams
 from recoverykit.reports import REPORT_NAMES, report
 from recoverykit.session import build_session
 from recoverykit.sinks.datasets import write_dataset
@@ -22,11 +24,15 @@ def main(argv=None) -> None:
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
+    for name in ("cutoff", "since", "aged_before"):
+        parser.add_argument(f"--{name.replace('_', '-')}", type=dt.date.fromisoformat,
+                            default=getattr(DEFAULT_PARAMS, name), help="of the cut-off job")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.report == "cutoff":
-        run = run_cutoff(spark, args.tables, args.out, run_date=args.run_date)
+        run = run_cutoff(spark, args.tables, args.out, run_date=args.run_date,
+                         params=CutoffParams(args.since, args.cutoff, args.aged_before))
         print(run.folder, ", ".join(run.written))
     else:
         fmt_df = report(args.report)(spark, args.tables)

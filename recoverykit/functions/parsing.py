@@ -16,9 +16,9 @@ MONEY_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(38,2)"
 
 # Plain decimal text: optional '-', digits, optional '.' and up to two decimals.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 # ISO day, alone or followed by a time of day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 # Outer white space in the Unicode sense (tabs, no-break and ideographic spaces).
 OUTER_SPACE = r"(?U)^\s+|\s+$"
 BLANK_PATTERN = r"(?U)^\s*$"
@@ -82,7 +82,7 @@ def year_month(c) -> Column:
 
 def millions(c) -> Column:
     """Amount in whole millions with thousands separators, rounded half to even."""
-    return F.format_number(F.bround(as_col(c).cast(TOTAL_TYPE) / F.lit(1_000_000), 0), 0)
+    return F.format_number(F.bround(as_col(c).cast(TOTAL_TYPE), -6) / F.lit(1_000_000), 0)
 
 
 def money_label_millions(c) -> Column:
@@ -104,6 +104,7 @@ def approx_distinct(c, lg_k: int = 14) -> Column:
 
     Small groups are held as exact coupon lists, so they count exactly; large
     groups keep a fixed-size sketch (relative error about 0.8% at lg_k=14),
-    merged across tasks like any partial aggregate.
+    merged across tasks like any partial aggregate.  The sketch skips empty
+    strings, which are values here, so a character is put before each value.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(as_col(c), lg_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), as_col(c).cast("string")), lg_k))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from recoverykit.functions import rules
 from recoverykit.functions.parsing import TOTAL_TYPE, total
-from recoverykit.plans.audit import audit_from_sources, headers_from_lines
+from recoverykit.plans.audit import audit_from_sources, audit_rows, headers_from_lines
 from recoverykit.plans.closures import closure_gap_sets
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.erp import all_items, first_items
@@ -32,6 +32,7 @@ from recoverykit.sources.tables import Sources
 DETAIL = "F4 Detalle"
 WRITEOFF_REPORT = "F4"
 DOCUMENT_REPORT = "DC"
+AUDIT = "audit"
 BUNDLE = (DETAIL, WRITEOFF_REPORT, DOCUMENT_REPORT)
 EXCEPTION_SETS = ("yf4_ncf11", "nf4_ycf11", "yf4_ncd", "nf4_ycd")
 
@@ -71,14 +72,17 @@ def exception_frames(spark: SparkSession, src: Sources, folder: str,
 def run_cutoff(spark: SparkSession, tables_dir: str, out_root: str,
                run_date: dt.date | None = None,
                params: CutoffParams = DEFAULT_PARAMS) -> CutoffRun:
-    """Reconciles one cut-off and writes its reports and non-empty exception sets.
+    """Reconciles one cut-off and writes its reports, audit table and non-empty exception sets.
 
-    Rerunning the same cut-off and run date overwrites every dataset it
-    writes; the manifest lists the datasets of the latest run.
+    Rerunning the same cut-off and run date replaces every dataset of the
+    earlier run; the manifest lists the datasets of the latest run.
     """
     src = Sources(spark, tables_dir)
     folder = run_folder(out_root, params.cutoff, run_stamp(run_date or params.cutoff))
     written = write_bundle(spark, src, folder, params)
+    stored = spark.read.parquet(f"{folder}/{WRITEOFF_REPORT}")
+    write_dataset(audit_rows(stored, headers_from_lines(src.case_lines), params), f"{folder}/{AUDIT}")
+    written.append(AUDIT)
     for name, frame in exception_frames(spark, src, folder, params).items():
         if write_if_rows(frame, f"{folder}/{name}"):
             written.append(name)

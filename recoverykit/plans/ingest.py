@@ -15,7 +15,7 @@ from recoverykit.operators.dedupe import first_per_key
 from recoverykit.plans.erp import all_items, first_items, unparseable_items
 from recoverykit.plans.ledger import current_ledger_typed, typed_ledger
 from recoverykit.session import scratch_path
-from recoverykit.sinks.datasets import write_dataset
+from recoverykit.sinks.datasets import path_exists, write_dataset
 from recoverykit.sources.tables import Sources, register_snapshot, table_path
 
 EXTRACT_COLUMNS = ["writeoff_id", "type_code", "state_code", "cause", "destination", "reserved_on",
@@ -151,19 +151,17 @@ class CurrentLedgerTable:
     def _bucket(self):
         return F.pmod(F.xxhash64("writeoff_id"), F.lit(self.buckets)).cast("int")
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
-
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*LEDGER_STORED)
 
     def merge(self, batch: DataFrame) -> None:
+        stored, layout = path_exists(self.spark, self.path), f"{self.path}/_layout"
+        described = stored and path_exists(self.spark, layout)
+        if described:  # a table keeps the bucket count that it was made with
+            self.buckets = self.spark.read.parquet(layout).first().buckets
         incoming = first_per_key(batch.select(*LEDGER_STORED), ["writeoff_id"], ["src_row"]) \
             .withColumn("bucket", self._bucket())
-        if self._exists():
+        if stored:
             touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
             existing = (self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched))
                         .select(*LEDGER_STORED, "bucket"))
@@ -178,3 +176,5 @@ class CurrentLedgerTable:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(staged)
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        if not described:
+            write_dataset(self.spark.range(1).select(F.lit(self.buckets).alias("buckets")), layout)

@@ -42,13 +42,14 @@ def unsupported_return_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = Sources(spark, tables_dir)
     lines = flagged_return_lines(src.return_lines, src.unsupported_returns) \
         .withColumn("cost", parse_money("cost"))
-    rolled = lines.rollup("loc_class").agg(
+    per_class = lines.groupBy("loc_class").agg(
         F.count(F.lit(1)).alias("lines"), total("cost").alias("cost"),
-        F.count(F.when(F.col("cost").isNull(), 1)).alias("unparsed"),
-        F.grouping("loc_class").alias("__g"))
-    return rolled.select(
-        F.when(F.col("__g") == 1, F.lit(rules.TOTAL_LABEL)).otherwise(F.col("loc_class")).alias("loc_class"),
-        "lines", "cost", "unparsed")
+        F.count(F.when(F.col("cost").isNull(), 1)).alias("unparsed"))
+    # An ungrouped aggregate has a row even when no line is flagged.
+    overall = per_class.agg(
+        F.lit(rules.TOTAL_LABEL).alias("loc_class"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        total("cost").alias("cost"), F.coalesce(F.sum("unparsed"), F.lit(0)).alias("unparsed"))
+    return per_class.unionByName(overall)
 
 
 def location_class(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,3 +139,20 @@ def test_case_header_load_log_and_return_lines(spark, sf0001, out_dir):
     path = ingest.land_unsupported_returns(spark, sf0001, out_dir, cutoff)
     stored = spark.read.parquet(path)
     assert "loc_class" in stored.columns and stored.count() > 0
+
+
+def test_set_that_becomes_empty_loses_its_old_rows(spark, out_dir):
+    path = f"{out_dir}/set"
+    assert write_if_rows(spark.range(3), path)
+    assert not write_if_rows(spark.range(0), path)
+    assert spark.read.parquet(path).count() == 0
+
+
+def test_ledger_table_keeps_its_bucket_count(spark, out_dir):
+    from recoverykit.plans.ingest import LEDGER_STORED, CurrentLedgerTable
+    batch = spark.range(20).select(*[
+        (F.col("id") if c == "src_row" else F.col("id").cast("string")).alias(c) for c in LEDGER_STORED])
+    CurrentLedgerTable(spark, f"{out_dir}/ledger", buckets=4).merge(batch)
+    again = CurrentLedgerTable(spark, f"{out_dir}/ledger", buckets=7)
+    again.merge(batch)
+    assert again.read().count() == 20
