@@ -65,7 +65,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = write_archives(
         pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("target_uri"),
                      F.col("html").alias("payload"), "refers_to"), scratch_path(spark, "warc"))
-    return read_archives(archives).where("last").select(
+    return read_archives(archives, with_data=False).where("last").select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
 

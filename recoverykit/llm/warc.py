@@ -109,7 +109,7 @@ class _ArchiveWriter:
                   ("Content-Length", str(len(http) + (0 if revisit else len(data))))]
         if revisit:
             fields += [("WARC-Profile", _PROFILE), ("WARC-Refers-To", _record_urn(refers_to))]
-        with gzip.GzipFile(fileobj=self.file, mode="wb", compresslevel=4, mtime=0) as member:
+        with gzip.GzipFile(fileobj=self.file, mode="wb", compresslevel=1, mtime=0) as member:
             member.write(_header(fields, "WARC/1.1") + http)
             for part in () if revisit else parts:
                 member.write(part)
@@ -182,12 +182,13 @@ def _read_records(stream, chunk_bytes: int) -> Iterator[tuple]:
         stream.read(4)
 
 
-def read_archives(archives: DataFrame, chunk_bytes: int = 1 << 20) -> DataFrame:
+def read_archives(archives: DataFrame, chunk_bytes: int = 1 << 20, with_data: bool = True) -> DataFrame:
     """The records of archives (column ``archive``) as chunk rows, see the module's text.
 
     A revisit record is one row without data; its size and digest are those
     it states.  An empty payload is one row of no bytes.  A payload that does
-    not match its stated digest raises an error.
+    not match its stated digest raises an error.  Without ``with_data`` payloads
+    are read and verified, but ``data`` is null.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, held = [], 0
@@ -196,8 +197,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = 1 << 20) -> DataFrame:
                 system, path = _open(archive)
                 with system.open_input_stream(path) as raw, io.BufferedReader(gzip.GzipFile(fileobj=raw)) as stream:
                     for row in _read_records(stream, chunk_bytes):
-                        rows.append(row)
-                        held += len(row[5] or b"") + 500
+                        rows.append(row if with_data else (*row[:5], None, *row[6:]))
+                        held += len(rows[-1][5] or b"") + 500
                         if held > 8 << 20:
                             yield pd.DataFrame(rows, columns=_CHUNK.names)
                             rows, held = [], 0
