@@ -7,6 +7,9 @@ instead of failing the job (Spark runs with ANSI casts).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ TOTAL_TYPE = "decimal(38,2)"
 
 # Plain decimal text: optional '-', digits, optional '.' and up to two decimals.
 MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
-# ISO day, alone or followed by a time of day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+# Day formats that exports use unless a job declares others.
+DATE_FORMATS = ("yyyy-MM-dd",)
+TIME_PATTERN = r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 # Outer white space in the Unicode sense (tabs, no-break and ideographic spaces).
 OUTER_SPACE = r"(?U)^\s+|\s+$"
 BLANK_PATTERN = r"(?U)^\s*$"
@@ -41,14 +45,23 @@ def parse_money(c) -> Column:
     return F.when(c.rlike(MONEY_PATTERN), c.try_cast(MONEY_TYPE))
 
 
-def date_is_valid(c) -> Column:
-    return parse_date(c).isNotNull()
+def date_is_valid(c, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    return parse_date(c, formats).isNotNull()
+
 
+def parse_date(c, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Text naming a real day in one of ``formats``, optionally with ' HH:mm:ss', to a date.
 
-def parse_date(c) -> Column:
-    """'yyyy-MM-dd' text naming a real day, optionally with ' HH:mm:ss', to a date."""
+    Formats are made of yyyy, MM, dd and separators, every digit being needed;
+    the first format that fits the whole text decides.
+    """
     c = as_col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    found = []
+    for day in formats:
+        pattern = re.sub("[yMd]+", lambda part: f"[0-9]{{{len(part[0])}}}", re.sub(r"([^yMd])", r"\\\1", day))
+        found.append(F.when(c.rlike(f"^{pattern}{TIME_PATTERN}\\z"),
+                            F.try_to_date(F.substring(c, 1, len(day)), day)))
+    return found[0] if len(found) == 1 else F.coalesce(*found)
 
 
 def strip_outer(c) -> Column:

@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoverykit.functions.parsing import (
-    concat_label, date_is_valid, is_missing, money_is_valid, parse_date, parse_money,
+    DATE_FORMATS, concat_label, date_is_valid, is_missing, money_is_valid, parse_date, parse_money,
 )
 from recoverykit.operators.columns import non_null_counts
 from recoverykit.operators.dedupe import first_per_key
-from recoverykit.plans.erp import all_items, first_items, unparseable_items
+from recoverykit.plans.erp import conform_items, first_items, unparseable_items
 from recoverykit.plans.ledger import current_ledger_typed, typed_ledger
+from recoverykit.plans.params import DEFAULT_PARAMS
 from recoverykit.session import scratch_path
 from recoverykit.sinks.datasets import path_exists, write_dataset
 from recoverykit.sources.tables import Sources, register_snapshot, table_path
 
 EXTRACT_COLUMNS = ["writeoff_id", "type_code", "state_code", "cause", "destination", "reserved_on",
                    "registered_on", "cost", "upc", "product_name", "qty_shipped", "loc_label", "notes"]
+# Day formats seen in exports that someone edited in a spreadsheet.
+EXPORT_DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "dd-MM-yyyy")
 CHECKED = (("cost", "money"), ("reserved_on", "date"), ("registered_on", "date"))
 
 
@@ -36,13 +40,13 @@ def extract_is_clean():
     return cond
 
 
-def type_extract(clean: DataFrame) -> DataFrame:
+def type_extract(clean: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """The typed extract layout: parsed money and dates, lower-cased destination."""
     return clean.select(
         "writeoff_id", "type_code", "state_code", "cause",
         F.lower("destination").alias("destination"),
-        parse_date("reserved_on").alias("reserved_on"),
-        parse_date("registered_on").alias("registered_on"),
+        parse_date("reserved_on", formats).alias("reserved_on"),
+        parse_date("registered_on", formats).alias("registered_on"),
         parse_money("cost").alias("cost"),
         "upc", "product_name", "qty_shipped",
         concat_label("loc_id", "loc_name").alias("loc_label"), "notes")
@@ -62,16 +66,55 @@ def ingest_writeoff_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed
 
 
+def reread_quarantine(held: DataFrame, formats: Sequence[str] = EXPORT_DATE_FORMATS) -> DataFrame:
+    """Quarantined rows plus ``failing``, the columns that still do not parse, and ``released``.
+
+    Dates are read with the declared ``formats``; money keeps its rule.
+    """
+    checks = [(c, money_is_valid(c) if kind == "money" else date_is_valid(c, formats)) for c, kind in CHECKED]
+    failing = F.concat_ws(",", *[F.when(~is_missing(c) & ~valid, c) for c, valid in checks])
+    return (held.withColumn("failing", F.when(failing != "", failing))
+            .withColumn("released", F.col("failing").isNull()))
+
+
+def release_quarantine(spark: SparkSession, folder: str,
+                       formats: Sequence[str] = EXPORT_DATE_FORMATS) -> DataFrame:
+    """Adds quarantined rows that parse with ``formats`` to a landed extract's typed table.
+
+    Released rows are one load of the typed table, which every run replaces
+    from the quarantine as landed, so no run adds a row twice.  Rows that still
+    fail are written as stored, with the reason, to ``writeoffs_unreadable``.
+    Returns the quarantined rows with ``failing`` and ``released``.
+    """
+    rows = reread_quarantine(spark.read.parquet(f"{folder}/writeoffs_quarantine"), formats)
+    write_dataset(type_extract(rows.where("released"), formats), f"{folder}/writeoffs/load=released")
+    write_dataset(rows.where("NOT released").drop("released"), f"{folder}/writeoffs_unreadable")
+    return rows
+
+
+def release_quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined write-off lines read again with more date formats: what parses now, what fails and why."""
+    cutoff, out_root = DEFAULT_PARAMS.cutoff, scratch_path(spark, "release")
+    land_extract(spark, tables_dir, out_root, cutoff)
+    rows = release_quarantine(spark, f"{out_root}/cutoff={cutoff.isoformat()}")
+    return rows.select("writeoff_id", "upc", parse_date("reserved_on", EXPORT_DATE_FORMATS).alias("reserved_on"),
+                       parse_date("registered_on", EXPORT_DATE_FORMATS).alias("registered_on"),
+                       parse_money("cost").alias("cost"), "failing", "released")
+
+
 def land_extract(spark: SparkSession, tables_dir: str, out_root: str, cutoff: dt.date) -> dict[str, str]:
     """Writes the typed extract, its quarantine and the empty-column report under a cut-off.
 
-    Overwrite mode makes a rerun of the same cut-off replace its output.
+    Overwrite mode makes a rerun of the same cut-off replace its output.  The
+    typed table is partitioned by load, as rows released from quarantine come
+    as a load of their own.
     """
     lines = Sources(spark, tables_dir).writeoff_lines
     folder = f"{out_root.rstrip('/')}/cutoff={cutoff.isoformat()}"
     typed, quarantine = split_extract(lines)
     paths = {
-        "writeoffs": write_dataset(typed, f"{folder}/writeoffs"),
+        "writeoffs": write_dataset(typed.withColumn("load", F.lit("extract")), f"{folder}/writeoffs",
+                                   partition_by=("load",)),
         "quarantine": write_dataset(quarantine, f"{folder}/writeoffs_quarantine"),
         "empty_columns": write_dataset(
             non_null_counts(lines).where("non_null = 0"), f"{folder}/writeoffs_empty_columns"),
@@ -84,7 +127,7 @@ def land_erp_items(spark: SparkSession, tables_dir: str, out_root: str, cutoff:
     items whose amount or posting date does not parse."""
     src = Sources(spark, tables_dir)
     folder = f"{out_root.rstrip('/')}/cutoff={cutoff.isoformat()}"
-    items_path = write_dataset(all_items(src), f"{folder}/erp_items")
+    items_path = write_dataset(conform_items(src.receivable_items, src.payable_items), f"{folder}/erp_items")
     stored = spark.read.parquet(items_path)
     return {
         "items": items_path,

@@ -728,6 +728,96 @@ SELECT carrier,
 FROM a GROUP BY ALL"""
 
 # Query name -> statement.  Approximate, graph and free-form reports have
+
+# ---------------------------------------------------------------- follow-up
+
+CLOSED_BUT_UNPOSTED_SQL = f"""
+WITH {DETAIL_CTE},
+closings AS (
+  SELECT writeoff_id, min({_date('closed_on')}) AS closed_on FROM case_closures
+  WHERE final_status = 'Cierre x F4 cobrado a terceros' GROUP BY 1
+)
+SELECT d.writeoff_id, d.carrier, d.doc_type, d.erp_ref, d.ledger_status, count(*) AS lines,
+       CAST(sum(d.cost) AS DECIMAL(38,2)) AS cost, c.closed_on,
+       CAST(date_diff('day', c.closed_on, DATE '2022-11-04') AS INTEGER) AS days_closed
+FROM detail d JOIN closings c ON c.writeoff_id = d.writeoff_id
+WHERE d.closure_flag = 'P-CF11' AND d.found = 'No encontrado en SAP'
+GROUP BY ALL"""
+
+
+def _reference_core(x: str) -> str:
+    return f"ltrim(lower(regexp_replace({x}, '[^A-Za-z0-9]', '', 'g')), '0')"
+
+
+REPAIRABLE_REFERENCES_SQL = f"""
+WITH {DETAIL_CTE},
+item_refs AS (
+  SELECT replace(erp_ref, '-', '') AS item_ref, count(*) AS items FROM items WHERE erp_ref IS NOT NULL GROUP BY 1
+),
+missing AS (
+  SELECT erp_ref, count(DISTINCT writeoff_id) AS writeoffs, CAST(sum(cost) AS DECIMAL(38,2)) AS cost
+  FROM detail
+  WHERE match <> 'nf4-ycd' AND erp_ref IS NOT NULL AND erp_ref NOT IN (SELECT item_ref FROM item_refs)
+  GROUP BY 1
+)
+SELECT m.erp_ref, r.item_ref, m.writeoffs, m.cost, r.items, {_money('f.amount')} AS amount
+FROM missing m
+JOIN item_refs r ON {_reference_core('m.erp_ref')} = {_reference_core('r.item_ref')}
+JOIN items_first f ON f.ref = r.item_ref
+WHERE {_reference_core('m.erp_ref')} <> ''"""
+
+RECOVERY_BY_PAST_CUTOFF_SQL = f"""
+WITH {ELIGIBLE_LINES_CTE},
+{ITEMS_CTE},
+{LEDGER_FIRST_CTE},
+cutoffs AS (
+  SELECT last_day(make_date(2022, CAST(m AS INTEGER), 1)) AS cutoff FROM range(1, 11) months(m)
+  UNION ALL SELECT DATE '2022-11-04'
+),
+known AS (
+  SELECT cutoff, replace(erp_ref, '-', '') AS ref, {_money('amount')} AS amount,
+         row_number() OVER (PARTITION BY cutoff, replace(erp_ref, '-', '') ORDER BY src_file, src_row) AS rn
+  FROM cutoffs JOIN items ON CAST(entered_at AS DATE) <= cutoff
+)
+SELECT c.cutoff, e.carrier, count(*) AS lines, CAST(coalesce(sum(e.cost), 0) AS DECIMAL(38,2)) AS cost,
+       CAST(coalesce(sum(e.cost) FILTER (k.amount IS NOT NULL), 0) AS DECIMAL(38,2)) AS posted_cost,
+       CAST(coalesce(sum(e.cost) FILTER (k.amount IS NULL), 0) AS DECIMAL(38,2)) AS pending_cost
+FROM cutoffs c
+JOIN eligible e ON e.reserved_on <= c.cutoff
+LEFT JOIN ledger_first l ON l.writeoff_id = e.writeoff_id
+LEFT JOIN known k ON k.cutoff = c.cutoff AND k.rn = 1 AND k.ref = replace(l.erp_ref, '-', '')
+GROUP BY ALL"""
+
+
+def _export_date(x: str) -> str:
+    arms = [("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"), ("[0-9]{4}/[0-9]{2}/[0-9]{2}", "%Y/%m/%d"),
+            ("[0-9]{2}/[0-9]{2}/[0-9]{4}", "%d/%m/%Y"), ("[0-9]{2}-[0-9]{2}-[0-9]{4}", "%d-%m-%Y")]
+    time = "( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+    return "(CASE " + " ".join(
+        f"WHEN regexp_full_match({x}, '{day}{time}') THEN CAST(try_strptime(substr({x}, 1, 10), '{fmt}') AS DATE)"
+        for day, fmt in arms) + " END)"
+
+
+RELEASE_QUARANTINED_LINES_SQL = f"""
+WITH held AS (
+  SELECT * FROM writeoff_lines
+  WHERE NOT (({_missing('cost')} OR {_money('cost')} IS NOT NULL)
+             AND ({_missing('reserved_on')} OR {_date('reserved_on')} IS NOT NULL)
+             AND ({_missing('registered_on')} OR {_date('registered_on')} IS NOT NULL))
+),
+reread AS (
+  SELECT writeoff_id, upc, {_export_date('reserved_on')} AS reserved_on,
+         {_export_date('registered_on')} AS registered_on, {_money('cost')} AS cost,
+         nullif(concat_ws(',',
+           CASE WHEN NOT {_missing('cost')} AND {_money('cost')} IS NULL THEN 'cost' END,
+           CASE WHEN NOT {_missing('reserved_on')} AND {_export_date('reserved_on')} IS NULL THEN 'reserved_on' END,
+           CASE WHEN NOT {_missing('registered_on')} AND {_export_date('registered_on')} IS NULL
+                THEN 'registered_on' END), '') AS failing
+  FROM held
+)
+SELECT *, failing IS NULL AS released FROM reread"""
+
+
 # no exact statement and are tested against brute-force code instead.
 ORACLE_SQL: dict[str, str] = {
     "eligible_writeoffs": ELIGIBLE_WRITEOFFS_SQL,
@@ -792,4 +882,8 @@ ORACLE_SQL: dict[str, str] = {
     "control_totals": CONTROL_TOTALS_SQL,
     "recovery_rate_by_carrier": RECOVERY_RATE_BY_CARRIER_SQL,
     "unrecovered_aging": UNRECOVERED_AGING_SQL,
+    "closed_but_unposted": CLOSED_BUT_UNPOSTED_SQL,
+    "repairable_references": REPAIRABLE_REFERENCES_SQL,
+    "recovery_by_past_cutoff": RECOVERY_BY_PAST_CUTOFF_SQL,
+    "release_quarantined_lines": RELEASE_QUARANTINED_LINES_SQL,
 }

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from recoverykit.plans import (
-    audit, closures, clusters, cutoff, eligibility, erp, ingest, ledger, product_line, quality,
+    audit, closures, clusters, cutoff, eligibility, erp, followup, ingest, ledger, product_line, quality,
     reconcile, returns,
 )
 from recoverykit.streaming import jobs as streams
@@ -15,7 +15,7 @@ from recoverykit.streaming import jobs as streams
 Report = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (eligibility, closures, ledger, erp, reconcile, audit, product_line, returns, quality,
-            clusters, ingest, cutoff, streams)
+            clusters, ingest, cutoff, followup, streams)
 
 REPORT_NAMES = (
     "eligible_writeoffs", "carrier_from_destination", "eligibility_funnel", "preview_eligible_lines",
@@ -38,7 +38,8 @@ REPORT_NAMES = (
     "settlement_groups", "ingest_writeoff_extract", "snapshot_writeoff_table",
     "write_cutoff_bundle", "exception_sets", "control_totals", "stream_writeoff_extract",
     "stream_erp_items_first", "stream_keyed_amount_by_day", "stream_posting_lookup",
-    "recovery_rate_by_carrier", "unrecovered_aging",
+    "recovery_rate_by_carrier", "unrecovered_aging", "closed_but_unposted", "repairable_references",
+    "recovery_by_past_cutoff", "release_quarantined_lines",
 )
 
 

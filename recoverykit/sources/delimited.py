@@ -19,7 +19,7 @@ from recoverykit.operators.columns import normalize_headers, rename_columns
 # Text read as missing, as spreadsheet exports write it.
 NA_TOKENS: tuple[str, ...] = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 )
 
 
@@ -29,31 +29,16 @@ def na_to_null(df: DataFrame, tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
         for c in df.columns])
 
 
-def _open(path: str):
-    import pyarrow.fs as pafs
-    fs, inner = pafs.FileSystem.from_uri(path)
-    return fs.open_input_stream(inner)
-
-
-def first_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "UTF-8") -> DataFrame:
-    """(path, header): the first line of every file, read on the executors.
-
-    Only the first block of each file is read, however large the file.
-    """
-    import pandas as pd
-
-    def read_first(batches):
-        for batch in batches:
-            out = []
-            for p in batch["path"]:
-                with _open(p) as f:
-                    head = f.read(1 << 16)
-                line = head.split(b"\n", 1)[0].rstrip(b"\r")
-                out.append(line.decode(encoding, errors="replace").lstrip("\ufeff"))
-            yield pd.DataFrame({"path": batch["path"], "header": out})
-
-    listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    return listing.mapInPandas(read_first, "path string, header string")
+def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str:
+    """The header line of a file, however long, read with Spark's own file systems."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding)).readLine()
+    finally:
+        stream.close()
+    return (line or "").lstrip("\ufeff")
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
@@ -63,8 +48,8 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 
 def _headers(spark: SparkSession, paths: Sequence[str], encoding: str) -> dict[str, list[str]]:
     groups: dict[str, list[str]] = {}
-    for row in first_lines(spark, paths, encoding).collect():
-        groups.setdefault(row.header, []).append(row.path)
+    for path in paths:
+        groups.setdefault(first_line(spark, path, encoding), []).append(path)
     return groups
 
 
