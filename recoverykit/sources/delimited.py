@@ -23,9 +23,10 @@ NA_TOKENS: tuple[str, ...] = (
 )
 
 
-def na_to_null(df: DataFrame, tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
+def na_to_null(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
+    """``df`` with null for cells of the text ``columns`` that are exactly one of ``tokens``."""
     return df.select(*[
-        F.when(F.col(f"`{c}`").isin(*tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
+        F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) if c in columns else F.col(f"`{c}`")
         for c in df.columns])
 
 
@@ -74,9 +75,7 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
                .option("quote", '"').option("encoding", encoding).option("inferSchema", False)
                .option("multiLine", multiline).csv(group_paths))
         data_cols = raw.columns
-        raw = raw.select("*", F.col("_metadata.file_name").alias("__src_file"))
-        df = raw.select(*[F.when(F.col(f"`{c}`").isin(*NA_TOKENS), F.lit(None))
-                          .otherwise(F.col(f"`{c}`")).alias(c) for c in data_cols], "__src_file")
+        df = na_to_null(raw.select("*", F.col("_metadata.file_name").alias("__src_file")), data_cols)
         data = df.select(*[F.col(f"`{c}`") for c in data_cols])
         if rename:
             data = rename_columns(data, rename)

@@ -20,9 +20,11 @@ import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree as ET
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoverykit.sources.delimited import na_to_null
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -168,12 +170,14 @@ def _read_group(spark: SparkSession, paths: Sequence[str], header: list[str],
 
 
 def scan_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str | None = None,
-                   layouts: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
-    """Reads a named (or the first) sheet of every workbook as text.
+                   layouts: Mapping[str, Mapping[str, str]] | None = None,
+                   layout_column: str | None = None) -> DataFrame:
+    """Reads a named (or the first) sheet of every workbook as text, missing-value tokens as null.
 
     ``layouts`` maps the first header name of a layout to a rename mapping;
     a file whose first header is not listed uses the ``"*"`` entry, if any.
-    Files of different layouts are appended by column name.
+    Files of different layouts are appended by column name; ``layout_column``
+    names a column that gets the first header name of each row's file.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     groups: dict[str, list[str]] = {}
@@ -182,10 +186,12 @@ def scan_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str |
     frames = []
     for header_text, group in sorted(groups.items()):
         header = header_text.split("\t") if header_text else []
-        df = _read_group(spark, group, header, sheet)
+        df = na_to_null(_read_group(spark, group, header, sheet), columns=header)
         if layouts:
             mapping = layouts.get(header[0] if header else "", layouts.get("*", {}))
             df = df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+        if layout_column:
+            df = df.withColumn(layout_column, F.lit(header[0] if header else ""))
         frames.append(df)
     if not frames:
         raise ValueError(f"no workbooks under {path_list}")
@@ -212,16 +218,22 @@ SHARED_EXPORT_COLUMNS = {
 }
 
 
-def scan_export_folder(spark: SparkSession, folder: str | Sequence[str]) -> DataFrame:
+def is_customer_layout(layout: str) -> Column:
+    return F.col(layout) == "Cliente"
+
+
+def scan_export_folder(spark: SparkSession, folder: str | Sequence[str], with_layout: bool = False) -> DataFrame:
     """Loads every ERP export workbook of a folder into the conformed 22-column layout.
 
     A first header ``Cliente`` selects the customer layout; any other first
     header the supplier layout.  Missing columns become null, extra columns go.
+    ``with_layout`` adds the first header as ``layout``.
     """
     from recoverykit.operators.columns import conform_schema
     from recoverykit.plans.erp import ITEM_LAYOUT
 
     layouts = {"Cliente": {**CUSTOMER_LAYOUT, **SHARED_EXPORT_COLUMNS},
                "*": {**SUPPLIER_LAYOUT, **SHARED_EXPORT_COLUMNS}}
-    items = scan_workbooks(spark, folder, layouts=layouts)
-    return conform_schema(items, ["src_file", "src_row", *ITEM_LAYOUT], {"src_row": "bigint"})
+    items = scan_workbooks(spark, folder, layouts=layouts, layout_column="layout")
+    columns = ["src_file", "src_row", *ITEM_LAYOUT, *(["layout"] if with_layout else [])]
+    return conform_schema(items, columns, {"src_row": "bigint"})
