@@ -16,7 +16,7 @@ Plan shape, chosen for very large extracts:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoverykit.functions import rules
@@ -124,30 +124,35 @@ def reconcile_recoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_detail(Sources(spark, tables_dir)).select(*DETAIL_COLUMNS)
 
 
+def matched_groups(src: Sources, params: CutoffParams = DEFAULT_PARAMS, by: tuple[str, ...] = (),
+                   extra: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`reconcile_detail` counted (``lines``) and summed (``cost``) per write-off and line columns ``by``.
+
+    Lines are reduced before they meet the ledger, and one full join of the
+    reduced sides gives matched, extract-only and ledger-only rows from one
+    scan of the extract.  A ledger-only write-off counts as one line of no cost.
+    """
+    lines = (select_eligible(src.writeoff_lines, params, extra=extra).groupBy("writeoff_id", *by)
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce(F.col("cost"), F.lit(0))).alias("cost")))
+    match = (F.when(F.col("lines").isNull(), rules.LEDGER_ONLY).when(F.col("case_no").isNotNull(), rules.BOTH)
+             .otherwise(rules.EXTRACT_ONLY))
+    # Line ids are never null, so the ledger's null id stays a ledger-only row.
+    return lines.join(recovery_lookup(src), "writeoff_id", "full").select(
+        "writeoff_id", *by, F.coalesce("lines", F.lit(1)).alias("lines"),
+        F.coalesce("cost", F.lit(0)).cast(TOTAL_TYPE).alias("cost"), match.alias("match"), *_match_columns())
+
+
 def writeoff_summary(src: Sources, params: CutoffParams = DEFAULT_PARAMS,
                      line_keys: tuple[str, ...] = ()) -> DataFrame:
     """Cost per write-off, location, case and accounting document.
 
     Equivalent to grouping :func:`reconcile_detail` by
-    :data:`WRITEOFF_SUMMARY_KEYS`, but lines are summed per write-off and
-    line attributes before they meet the ledger: every other key column is a
-    function of the write-off, so those partial sums are already the groups.
+    :data:`WRITEOFF_SUMMARY_KEYS`: every key column that is not a line's own is
+    a function of the write-off, so the matched groups are already the rows.
     ``line_keys`` adds further stored line columns as grouping keys.
     """
-    lines = select_eligible(src.writeoff_lines, params, extra=line_keys)
-    partial = (lines.groupBy("writeoff_id", "loc_label", "reserved_on", "carrier", *line_keys)
-               .agg(F.sum(F.coalesce(F.col("cost"), F.lit(0))).alias("cost")))
-    lookup = recovery_lookup(src)
-    matched = partial.join(lookup, "writeoff_id", "left")
-    line_groups = matched.select("writeoff_id", "loc_label", "reserved_on", "carrier",
-                                 *line_keys, *_match_columns(),
-                                 F.col("cost").cast(TOTAL_TYPE).alias("cost"))
-    eligible_ids = lines.select("writeoff_id").distinct()
-    ledger_groups = ledger_only_rows(lookup, eligible_ids).select(
-        "*", *[F.lit(None).cast("string").alias(k) for k in line_keys]).withColumn(
-        "cost", F.col("cost").cast(TOTAL_TYPE))
-    cols = [*WRITEOFF_SUMMARY_KEYS, *line_keys, "cost"]
-    return line_groups.select(*cols).unionByName(ledger_groups.select(*cols))
+    groups = matched_groups(src, params, ("loc_label", "reserved_on", "carrier", *line_keys), extra=line_keys)
+    return groups.select(*WRITEOFF_SUMMARY_KEYS, *line_keys, "cost")
 
 
 def writeoff_recovery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,11 +173,10 @@ def document_recovery_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def carrier_recovery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charged-back cost per carrier by ledger match and ERP posting status."""
-    detail = reconcile_detail(Sources(spark, tables_dir)).where(F.col("match") != rules.LEDGER_ONLY)
-    return (detail.groupBy("carrier", "match", "found")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.countDistinct("writeoff_id").alias("writeoffs"),
-                 total("cost").alias("cost")))
+    groups = matched_groups(Sources(spark, tables_dir), by=("carrier",)).where(F.col("match") != rules.LEDGER_ONLY)
+    # A write-off has one group per carrier and match, so groups count write-offs.
+    return (groups.groupBy("carrier", "match", "found")
+            .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("writeoffs"), total("cost").alias("cost")))
 
 
 def shared_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,41 +190,43 @@ def shared_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("writeoffs") >= 2))
 
 
-def _lag_rows(src: Sources) -> DataFrame:
-    detail = reconcile_detail(src)
-    return (detail.where((F.col("found") == rules.FOUND) & F.col("reserved_on").isNotNull()
-                         & F.col("posted_on").isNotNull())
-            .select("carrier", F.datediff("posted_on", "reserved_on").alias("lag")))
+def _lag_counts(src: Sources) -> DataFrame:
+    """Recovered lines per carrier and days from reservation to posting, a small table."""
+    groups = matched_groups(src, by=("carrier", "reserved_on")).where(
+        (F.col("found") == rules.FOUND) & F.col("reserved_on").isNotNull() & F.col("posted_on").isNotNull())
+    return (groups.groupBy("carrier", F.datediff("posted_on", "reserved_on").alias("lag"))
+            .agg(F.sum("lines").alias("lines")))
 
 
 def recovery_lag_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from reservation to the recovering ERP posting, per carrier."""
-    return (_lag_rows(Sources(spark, tables_dir)).groupBy("carrier")
-            .agg(F.count(F.lit(1)).alias("rows"),
+    days = F.sum(F.col("lag") * F.col("lines")).cast("double")
+    return (_lag_counts(Sources(spark, tables_dir)).groupBy("carrier")
+            .agg(F.sum("lines").alias("rows"),
                  F.min("lag").cast("int").alias("min_lag"),
                  F.max("lag").cast("int").alias("max_lag"),
-                 F.avg("lag").cast("double").alias("avg_lag")))
+                 (days / F.sum("lines")).alias("avg_lag")))
 
 
-def recovery_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th-percentile lag per carrier in one pass.
+def recovery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th-percentile lag per carrier: the smallest lag that covers that share of lines."""
+    counts = _lag_counts(Sources(spark, tables_dir))
+    carrier = Window.partitionBy("carrier")
+    running = counts.select("carrier", "lag", F.sum("lines").over(carrier).alias("rows"),
+                            F.sum("lines").over(carrier.orderBy("lag")).alias("covered"))
 
-    ``percentile_approx`` keeps a bounded quantile summary per group, merged
-    across tasks, with rank error at most n / accuracy.
-    """
-    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
-    return (_lag_rows(Sources(spark, tables_dir)).groupBy("carrier")
-            .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
-            .select("carrier", "rows", F.col("q")[0].cast("int").alias("p50"),
-                    F.col("q")[1].cast("int").alias("p90")))
+    def quantile(tenths: int):
+        return F.min(F.when(F.col("covered") * 10 >= F.col("rows") * tenths, F.col("lag"))).cast("int")
+
+    return running.groupBy("carrier", "rows").agg(quantile(5).alias("p50"), quantile(9).alias("p90"))
 
 
 def recovery_state_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail cost per recovery state of the ledger status, largest first."""
-    detail = reconcile_detail(Sources(spark, tables_dir))
-    states = (detail.select(rules.recovery_state(strip_outer("ledger_status")).alias("state"), "cost")
+    groups = matched_groups(Sources(spark, tables_dir))
+    states = (groups.select(rules.recovery_state(strip_outer("ledger_status")).alias("state"), "lines", "cost")
               .where(F.col("state").isNotNull())
-              .groupBy("state").agg(F.count(F.lit(1)).alias("rows"), total("cost").alias("cost")))
+              .groupBy("state").agg(F.sum("lines").alias("rows"), total("cost").alias("cost")))
     return rank_small(states, [F.desc("cost"), F.asc("state")])
 
 

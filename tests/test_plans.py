@@ -30,7 +30,7 @@ def test_eligibility_filters_and_pruning_reach_the_scan(spark, sf0001):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(type_code,4)" in plan and "EqualTo(state_code,2)" in plan
     scans = [line for line in plan.splitlines() if "writeoff_lines.parquet" in line]
-    assert scans and all("notes" not in s and "product_name" not in s for s in scans)
+    assert len(scans) == 1 and all("notes" not in s and "product_name" not in s for s in scans)
 
 
 def test_windows_in_core_reports_are_partitioned(spark, sf0001):
