@@ -6,7 +6,7 @@ Each stage works on all documents that the one before kept:
 2. language: documents without a recognisable language go;
 3. near duplicates: one document of each class of similar texts stays;
 4. mixing: documents are put in an order that holds the sources' target shares;
-5. packing: documents become token sequences of fixed length.
+5. packing: documents become token sequences of fixed length, in that order.
 """
 
 from __future__ import annotations
@@ -42,8 +42,24 @@ def mix_in_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
             .select(*docs.columns))
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with partitions, and rows within them, in the order of the files they were written to.
+
+    Spark reads large files first, whatever their order.  Rows that do not come from files stay as they are.
+    """
+    if not docs.inputFiles():
+        return docs
+    at = docs.metadataColumn("_metadata")
+    # The number is compared as such: names have more digits from part 100,000 on.
+    part = F.regexp_extract(at["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    order = ["__part", "__file", "__row"]
+    placed = docs.select("doc_id", "text", part.alias("__part"), at["file_name"].alias("__file"), at["row_index"].alias("__row"))
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs)
+    """``sequence_id`` follows the order of the mix."""
+    return pack_documents(in_stored_order(docs))
 
 
 STAGES = [

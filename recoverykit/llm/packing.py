@@ -11,7 +11,9 @@ Sequences are dealt into step groups: the sequences of one group have one
 window length, and all full groups hold the same number of tokens.
 
 Every task packs the documents it reads as a stream, so nothing is shuffled
-and a task holds one buffer of pieces at a time.
+and a task holds one buffer of pieces at a time.  The sequences of a buffer are
+numbered by the place of their longest piece's document, so their order follows
+that of the documents, and a document is at most about one buffer off its place.
 """
 
 from __future__ import annotations
@@ -34,42 +36,45 @@ _COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "of
 
 
 class _Packer:
-    """Packs pieces ``(length, doc_id, start, ids, doc_tokens)`` and gathers output rows."""
+    """Packs pieces ``(length, doc_id, start, ids, doc_tokens, place)`` and gathers output rows."""
 
     def __init__(self, tiers: tuple[int, ...], step_tokens: int, first_id: int):
         self.tiers, self.step_tokens = sorted(tiers, reverse=True), step_tokens
         self.next_sequence = self.next_group = first_id
         self.groups: dict[int, tuple[int, int]] = {}  # by window: group id, sequences it still takes
         self.pieces: list[tuple] = []
-        self.buffered = 0
+        self.sequences: list[tuple[int, list[tuple]]] = []  # window and pieces, not yet numbered
+        self.buffered = self.places = 0
         self.rows: list[tuple] = []
 
     def add(self, doc_id, ids: bytes) -> None:
         total, longest = len(ids) // _ID_BYTES, self.tiers[0]
         whole = total - total % longest
         for start in range(0, whole, longest):
-            self._emit(longest, [self._piece(doc_id, start, ids[start * _ID_BYTES:(start + longest) * _ID_BYTES], total)])
+            part = ids[start * _ID_BYTES:(start + longest) * _ID_BYTES]
+            self.sequences.append((longest, [self._piece(doc_id, start, part, total, self.places)]))
         if total > whole:
-            self.pieces.append(self._piece(doc_id, whole, ids[whole * _ID_BYTES:], total))
-            self.buffered += total - whole
+            self.pieces.append(self._piece(doc_id, whole, ids[whole * _ID_BYTES:], total, self.places))
+        self.buffered += total
+        self.places += 1
 
     @staticmethod
-    def _piece(doc_id, start: int, ids: bytes, total: int) -> tuple:
-        return len(ids) // _ID_BYTES, doc_id, start, ids, total
+    def _piece(doc_id, start: int, ids: bytes, total: int, place: int) -> tuple:
+        return len(ids) // _ID_BYTES, doc_id, start, ids, total, place
 
     def _cut(self, piece: tuple, length: int) -> tuple[tuple, tuple]:
-        _, doc_id, start, ids, total = piece
-        return (self._piece(doc_id, start, ids[:length * _ID_BYTES], total),
-                self._piece(doc_id, start + length, ids[length * _ID_BYTES:], total))
+        _, doc_id, start, ids, total, place = piece
+        return (self._piece(doc_id, start, ids[:length * _ID_BYTES], total, place),
+                self._piece(doc_id, start + length, ids[length * _ID_BYTES:], total, place))
 
-    def _emit(self, window: int, pieces: list[tuple]) -> None:
+    def _number(self, window: int, pieces: list[tuple]) -> None:
         group, room = self.groups.get(window, (0, 0))
         if not room:
             group, room = self.next_group, max(1, self.step_tokens // window)
             self.next_group += 1
         self.groups[window] = group, room - 1
         offset = 0
-        for length, doc_id, start, ids, total in pieces:
+        for length, doc_id, start, ids, total, _ in pieces:
             self.rows.append((doc_id, start, length, ids, total, self.next_sequence, offset, window, group))
             offset += length
         self.next_sequence += 1
@@ -93,12 +98,15 @@ class _Packer:
                     bisect.insort(waiting, tail, key=size)
                 gap -= chosen[-1][0]
             if not gap:
-                self._emit(window, chosen)
+                self.sequences.append((window, chosen))
             elif last:
                 self._emit_rest(chosen)
             else:
                 self.pieces = chosen
         self.buffered = sum(map(size, self.pieces))
+        for window, pieces in sorted(self.sequences, key=lambda s: max(s[1], key=size)[-1]):
+            self._number(window, pieces)
+        self.sequences = []
 
     def _emit_rest(self, pieces: list[tuple]) -> None:
         """The last, short window as full windows of shorter tiers and one padded window."""
@@ -113,7 +121,7 @@ class _Packer:
                     take -= head[0]
                     if tail[0]:
                         pieces.insert(0, tail)
-                self._emit(window, chosen)
+                self.sequences.append((window, chosen))
 
     def take_rows(self) -> pd.DataFrame:
         rows, self.rows = self.rows, []

@@ -23,3 +23,17 @@ def test_odd_rows_pass_through_every_stage(spark, odd_docs, sf0001):
     for name, stage in corpus_pipeline.STAGES:
         for table in (docs, docs.limit(0)):
             assert stage(spark, table, sf0001).count() >= 0, name
+
+
+def test_sequences_follow_the_stored_order(spark, sf0001, prose, out_dir):
+    # Later files are larger, so they are read first.
+    rows = [(i, prose(i, 20 + i)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{out_dir}/mixed")
+    stored = spark.read.parquet(f"{out_dir}/mixed")
+    packed = corpus_pipeline.pack_sequences(spark, stored, sf0001).collect()
+    longest = {}
+    for r in packed:
+        longest[r.sequence_id] = max(longest.get(r.sequence_id, (0, 0)), (r.length, r.doc_id))
+    led_by = [longest[s][1] for s in sorted(longest)]
+    assert len(led_by) > 10 and led_by == sorted(led_by)
