@@ -29,7 +29,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return docs.where(predict_language(F.col("text"), learn_prototypes(docs))["lang"] != UNKNOWN)
+    """Without any labelled text no language can be recognised, and all documents stay."""
+    prototypes = learn_prototypes(docs)
+    return docs.where(predict_language(F.col("text"), prototypes)["lang"] != UNKNOWN) if prototypes else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

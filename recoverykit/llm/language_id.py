@@ -6,13 +6,15 @@ multiplied.  A document's profile bundles (sums) the vectors of its n-grams, a
 language's prototype bundles the profiles of labelled documents, and a
 document belongs to the language whose prototype has the highest cosine with
 its profile (Joshi, Halseth and Kanerva, "Language geometry using random
-indexing", 2016).
+indexing", 2016).  Profiles without common n-grams have a cosine near 0, so a
+text that is no closer to any language than chance allows has none of them.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -145,13 +147,22 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS,
     return {lang: _unit(v).astype(np.float32) for lang, v in sorted(prototypes.items())}
 
 
+def chance_cosine(languages: int, dimensions: int = DIMENSIONS, risk: float = 0.01) -> float:
+    """The cosine that a random profile's nearest of so many prototypes exceeds with probability ``risk``.
+
+    Cosines of random profiles are normal with a deviation of 1 / sqrt(dimensions).
+    """
+    return NormalDist().inv_cdf(1 - risk / languages) / dimensions ** 0.5
+
+
 def predict_language(text: Column, prototypes: dict[str, np.ndarray], dimensions: int = DIMENSIONS) -> Column:
     """A struct ``lang, score`` for each text: the nearest prototype and its cosine, from 0 to 1.
 
-    Null texts, texts without a letter, and all texts if there are no
-    prototypes get language ``und`` and score 0.
+    Null texts, texts without a letter, texts no nearer than chance allows, and
+    all texts if there are no prototypes get language ``und`` and score 0.
     """
     names = list(prototypes)
+    chance = chance_cosine(len(names), dimensions) if names else 0.0
     matrix = np.stack([prototypes[n] for n in names]) if names else None
 
     @F.pandas_udf("lang string, score double")
@@ -161,12 +172,12 @@ def predict_language(text: Column, prototypes: dict[str, np.ndarray], dimensions
             found = []
             for text in batch:
                 vector = build.profile(text) if names else None
-                if vector is None:
+                cosines = np.zeros(1) if vector is None else matrix @ _unit(vector)
+                best = int(cosines.argmax())
+                if cosines[best] <= chance:
                     found.append((UNKNOWN, 0.0))
                 else:
-                    cosines = matrix @ _unit(vector)
-                    best = int(cosines.argmax())
-                    found.append((names[best], min(1.0, max(0.0, float(cosines[best])))))
+                    found.append((names[best], min(1.0, float(cosines[best]))))
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     return predict(text)

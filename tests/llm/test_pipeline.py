@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -37,3 +39,12 @@ def test_sequences_follow_the_stored_order(spark, sf0001, prose, out_dir):
         longest[r.sequence_id] = max(longest.get(r.sequence_id, (0, 0)), (r.length, r.doc_id))
     led_by = [longest[s][1] for s in sorted(longest)]
     assert len(led_by) > 10 and led_by == sorted(led_by)
+
+
+def test_only_texts_in_known_languages_stay(spark, sf0001, prose):
+    rows = [(i, prose(i, 60), "en") for i in range(40)] + [(100 + i, prose(i, 60, "бвгджзийклмн"), None) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, sf0001).collect()}
+    assert set(range(40)) <= kept and len(kept) <= 42  # one random text in a hundred may pass
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, sf0001).count() == 80
