@@ -7,62 +7,59 @@ not come before slot ``k / w`` and must be placed by slot ``(k + 1) / w``; of
 the blocks that may come, the one with the earliest deadline is next.  At any
 point each source is then less than one block off its target.
 
-Shares are whole numbers of slots in a round, and the schedule repeats with
-every round until a source runs out; the others then keep their proportions
-in shorter rounds.  So only one round for each set of remaining shares is
-worked out, from the parameters and the row count of each source.  Placing
-the documents is a join with that small table.  Every document appears once.
+Shares follow the exact weights over the whole table.  When a source runs out,
+the others keep their proportions.  The schedule is worked out from the weights
+and the row count of each source, one slot a block, and placing the documents
+is a join with it.  Every document appears once.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 import math
+from array import array
+from bisect import bisect_right
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REST = ""  # the pooled group of all sources without a target of their own
-
-
-def whole_shares(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """Weights as whole slots of a round, at least one each, about ``slots`` in total."""
-    total = sum(weights.values())
-    return {k: max(1, round(slots * w / total)) for k, w in weights.items()}
-
-
-def earliest_deadline_order(shares: Mapping[str, int]) -> list[str]:
-    """Which source takes each slot of one round."""
-    slots = sum(shares.values())
-    released: list[list] = [[] for _ in range(slots)]
-    for source, share in shares.items():
-        for k in range(share):
-            released[k * slots // share].append((-(-(k + 1) * slots // share), source))
-    order, open_blocks = [], []
-    for slot in range(slots):
-        for block in released[slot]:
-            heapq.heappush(open_blocks, block)
-        order.append(heapq.heappop(open_blocks)[1])
+BROADCAST_BLOCKS = 1 << 23  # 64 MB of slots
+
+
+def earliest_deadline_order(blocks: Mapping[str, int], weights: Mapping[str, float] | None = None) -> list[str]:
+    """Which source takes each slot, until all blocks are placed; without ``weights``, all sources end together."""
+    weights = weights or blocks
+    # A source with weight w has had w * t blocks by time t.  Slots pass at a steady pace between two sources' ends.
+    ends = sorted((n / weights[s], weights[s]) for s, n in blocks.items())
+    times = [0.0, *(end for end, _ in ends)]
+    paces = [*accumulate((w for _, w in reversed(ends)))][::-1] + [0.0]
+    slots = [0.0, *accumulate((b - a) * pace for a, b, pace in zip(times, times[1:], paces))]
+
+    def slot_at(time: float) -> float:
+        i = bisect_right(times, time) - 1
+        return slots[i] + (time - times[i]) * paces[i]
+
+    def window(source: str, k: int) -> tuple[int, int, str, int]:
+        """First slot and deadline of a source's block ``k``; sums may be off by a rounding error."""
+        first, last = slot_at(k / weights[source]), slot_at((k + 1) / weights[source])
+        return int(first + 1e-6), -int(-(last - 1e-6) // 1), source, k
+
+    waiting = [window(s, 0) for s, n in blocks.items() if n]
+    heapq.heapify(waiting)
+    order, may_come = [], []
+    while waiting or may_come:
+        while waiting and (waiting[0][0] <= len(order) or not may_come):
+            heapq.heappush(may_come, heapq.heappop(waiting)[1:])
+        _, source, k = heapq.heappop(may_come)
+        order.append(source)
+        if k + 1 < blocks[source]:
+            heapq.heappush(waiting, window(source, k + 1))
     return order
 
 
-def round_plan(blocks: Mapping[str, int], shares: Mapping[str, int]) -> list[dict]:
-    """Stretches of equal rounds: first round, first slot, and each source's slots in a round."""
-    ends = sorted({r for s, n in blocks.items() for r in (n // shares[s], -(-n // shares[s]))} | {0})
-    plan, slot = [], 0
-    for first, end in zip(ends, ends[1:]):
-        now = {s: min(shares[s], n - first * shares[s]) for s, n in blocks.items() if n > first * shares[s]}
-        order, seen, slots = earliest_deadline_order(now), dict.fromkeys(now, 0), []
-        for i, source in enumerate(order):
-            slots.append({"source": source, "turn": seen[source], "at": i})
-            seen[source] += 1
-        plan.append({"round": first, "slot": slot, "length": len(order), "slots": slots})
-        slot += (end - first) * len(order)
-    return plan
-
-
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.5,
                 source_column: str = "source", block_rows: int = 32, round_slots: int = 1000,
                 max_sources: int = 64, rows_per_bucket: int = 20_000) -> DataFrame:
@@ -73,8 +70,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     ``smoothing``, which lifts small sources.  All other sources and null are
     pooled as one group with their joint rows' weight (with ``weights``: the
     smallest weight given).  ``mix_position`` orders the rows; a source's own
-    documents come in random but repeatable order.  Columns of these names in
-    the input are replaced.
+    documents come in random but repeatable order.  The schedule is stored in
+    rows of ``round_slots`` slots of a source.  Columns of these names in the
+    input are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_group", "mix_block", "mix_position")
@@ -98,8 +96,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
                 .drop("__order"))
     wanted = ({s: n ** smoothing for s, n in rows.items()} if weights is None
               else {s: weights.get(s, min(weights.values(), default=1)) for s in rows})
-    shares = whole_shares(wanted, round_slots)
-    plan = round_plan({s: -(-n // block_rows) for s, n in rows.items()}, shares)
+    taken: dict[str, array] = {s: array("q") for s in rows}
+    for slot, name in enumerate(earliest_deadline_order({s: -(-n // block_rows) for s, n in rows.items()}, wanted)):
+        taken[name].append(slot)
 
     # A row's number within its group: rows are bucketed by their hash, so no group sits in one task.
     bits = max(6, math.ceil(math.log2(max(rows.values()) / rows_per_bucket)))
@@ -111,21 +110,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     number = F.col("__before") + F.row_number().over(within) - 1
     numbered = keyed.join(offsets, ["mix_group", "__bucket"]).withColumn("__number", number)
 
-    share = F.element_at(F.from_json(F.lit(json.dumps(shares)), "map<string,int>"), F.col("mix_group"))
     block = F.floor(F.col("__number") / block_rows).cast("long")
-    starts = F.from_json(F.lit(json.dumps([p["round"] for p in plan])), "array<bigint>")
-    placed = (numbered.withColumn("__share", share).withColumn("__round", F.floor(block / F.col("__share")))
-              .withColumn("__turn", F.pmod(block, F.col("__share")))
-              .withColumn("__stretch", F.size(F.filter(starts, lambda s: s <= F.col("__round"))) - 1))
-    # At most 2 * (max_sources + 1) stretches of about round_slots slots.
-    slots = spark.range(0, 1, 1, 1).select(F.posexplode(F.from_json(F.lit(json.dumps(plan)), (
-        "array<struct<round:bigint,slot:bigint,length:bigint,"
-        "slots:array<struct<source:string,turn:bigint,at:bigint>>>>"))).alias("__stretch", "p")).select(
-        "__stretch", F.col("p.round").alias("__first"), F.col("p.slot").alias("__slot"),
-        F.col("p.length").alias("__length"), F.explode("p.slots").alias("s")).select(
-        "*", F.col("s.source").alias("mix_group"), F.col("s.turn").alias("__turn"), F.col("s.at").alias("__at")).drop("s")
-    at = F.col("__slot") + (F.col("__round") - F.col("__first")) * F.col("__length") + F.col("__at")
-    return (placed.join(F.broadcast(slots), ["__stretch", "mix_group", "__turn"])
-            .withColumn("mix_block", at)
+    schedule = spark.createDataFrame(
+        [(name, i // round_slots, slots[i:i + round_slots].tolist())
+         for name, slots in taken.items() for i in range(0, len(slots), round_slots)],
+        "mix_group string, __round long, __slots array<bigint>")
+    if sum(map(len, taken.values())) <= BROADCAST_BLOCKS:
+        schedule = F.broadcast(schedule)
+    return (numbered.withColumn("__round", F.floor(block / round_slots)).join(schedule, ["mix_group", "__round"])
+            .withColumn("mix_block", F.col("__slots")[F.pmod(block, F.lit(round_slots)).cast("int")])
             .withColumn("mix_position", F.col("mix_block") * block_rows + F.pmod(F.col("__number"), F.lit(block_rows)))
             .select(*docs.columns, "mix_group", "mix_block", "mix_position"))

@@ -103,6 +103,25 @@ def test_no_source_is_a_block_off_its_share(shares):
             assert abs(placed - slot * n / total) < 1
 
 
+@pytest.mark.parametrize("weights", [
+    {"a": 2, "b": 1}, {"a": 0.9999, "b": 0.0001}, {"hot": 19 / 2, **{f"s{i}": 1 for i in range(19)}},
+    {f"s{i}": (i + 1) ** 0.5 for i in range(30)}])
+def test_exact_weights_hold_over_the_whole_table(weights):
+    total, placed = sum(weights.values()), Counter()
+    order = mixing.earliest_deadline_order({s: int(30_000 * w / total) + 1 for s, w in weights.items()}, weights)
+    for slot, taken in enumerate(order[:29_900], 1):
+        placed[taken] += 1
+        if slot % 7 == 0:
+            assert all(abs(placed[s] - slot * w / total) < 1 + 1e-6 for s, w in weights.items())
+
+
+def test_others_keep_their_proportions_when_a_source_runs_out():
+    order = mixing.earliest_deadline_order({"a": 100, "b": 3000, "c": 1500}, {"a": 3, "b": 2, "c": 1})
+    assert Counter(order[:200]) == {"a": 100, "b": 67, "c": 33} and len(order) == 4600
+    later = Counter(order[200:3200])
+    assert later["a"] == 0 and abs(later["b"] - 2000) <= 1
+
+
 def test_mix_holds_shares_and_every_row(spark, odd_docs):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").when(
         F.col("id") % 2 == 0, "small").alias("source"), F.lit("x").alias("mix_block"))
