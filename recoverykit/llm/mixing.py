@@ -11,6 +11,10 @@ Shares follow the exact weights over the whole table.  When a source runs out,
 the others keep their proportions.  The schedule is worked out from the weights
 and the row count of each source, one slot a block, and placing the documents
 is a join with it.  Every document appears once.
+
+Only the largest sources take part in this schedule by name.  All others share
+the slots of one group, where their blocks are ordered by deadline; this is
+done on Spark, as there may be any number of such sources.
 """
 
 from __future__ import annotations
@@ -65,59 +69,96 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
                 max_sources: int = 64, rows_per_bucket: int = 20_000) -> DataFrame:
     """``docs`` plus ``mix_group``, ``mix_block`` (its slot in the schedule) and ``mix_position``.
 
-    ``weights`` names target weights by source.  Without it, the largest
-    ``max_sources`` sources weigh their row count to the power of
-    ``smoothing``, which lifts small sources.  All other sources and null are
-    pooled as one group with their joint rows' weight (with ``weights``: the
-    smallest weight given).  ``mix_position`` orders the rows; a source's own
-    documents come in random but repeatable order.  The schedule is stored in
-    rows of ``round_slots`` slots of a source.  Columns of these names in the
-    input are replaced.
+    ``weights`` names target weights by source.  Without it, every source
+    weighs its row count to the power of ``smoothing``, which lifts small
+    sources.  All sources but the ``max_sources`` largest (with ``weights``:
+    but the named ones) and null are pooled as one group.  It weighs the sum of
+    its sources' weights (with ``weights``: the smallest weight given), and its
+    sources share its slots by row count to the power of ``smoothing``.
+    ``mix_position`` orders the rows; a source's own documents come in random
+    but repeatable order.  The schedule is stored in rows of ``round_slots``
+    slots of a source.  Columns of these names in the input are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_group", "mix_block", "mix_position")
     source = F.col(f"`{source_column}`").cast("string")
-    per_source = docs.groupBy(source.alias("source")).count()
+    key = F.coalesce(F.concat(F.lit("="), source), F.lit(""))  # tells null from an empty name
+    per_source = docs.groupBy(key.alias("__source")).count()
+    name = F.when(F.col("__source") != "", F.substring("__source", 2, 1 << 30))
     if weights is None:
-        named = [r.source for r in per_source.where(F.col("source").isNotNull())
+        named = [r.source for r in per_source.select(name.alias("source"), "count").where(F.col("source").isNotNull())
                  .orderBy(F.desc("count"), "source").limit(max_sources).collect()]
     else:
         named = sorted(weights)
-    group = F.when(source.isin(named), source).otherwise(F.lit(REST))
-    keyed = (docs.withColumn("mix_group", group)
+    group = lambda of: F.when(of.isin(named), of).otherwise(F.lit(REST))
+    blocks, weight = F.ceil(F.col("count") / block_rows), F.pow("count", F.lit(float(smoothing)))
+    per_source = per_source.select("__source", "count", group(name).alias("mix_group"), blocks.alias("__blocks"),
+                                   weight.alias("__weight"))
+    keyed = (docs.withColumn("mix_group", group(source)).withColumn("__source", key)
              .withColumn("__order", F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))))
 
-    # At most one row a named source and one for the rest.
-    rows = {r.mix_group: r["count"] for r in per_source.withColumn(
-        "mix_group", F.when(F.col("source").isin(named), F.col("source")).otherwise(F.lit(REST)))
-        .groupBy("mix_group").agg(F.sum("count").alias("count")).collect()}
-    if not rows:
+    # At most one row a named source and one for the rest.  Sources with a part-filled block need more blocks for their weight.
+    filled = F.col("count") / (F.col("__blocks") * block_rows)
+    groups = {r.mix_group: r for r in per_source.groupBy("mix_group").agg(
+        F.sum("__blocks").alias("blocks"), F.max("count").alias("largest"), F.sum("__weight").alias("weight"),
+        F.sum(F.col("__weight") / filled).alias("pooled_weight")).collect()}
+    if not groups:
         return (keyed.withColumn("mix_block", F.lit(0).cast("long")).withColumn("mix_position", F.lit(0).cast("long"))
-                .drop("__order"))
-    wanted = ({s: n ** smoothing for s, n in rows.items()} if weights is None
-              else {s: weights.get(s, min(weights.values(), default=1)) for s in rows})
-    taken: dict[str, array] = {s: array("q") for s in rows}
-    for slot, name in enumerate(earliest_deadline_order({s: -(-n // block_rows) for s, n in rows.items()}, wanted)):
-        taken[name].append(slot)
-
-    # A row's number within its group: rows are bucketed by their hash, so no group sits in one task.
-    bits = max(6, math.ceil(math.log2(max(rows.values()) / rows_per_bucket)))
+                .drop("__order", "__source"))
+    wanted = ({s: r.pooled_weight if s == REST else r.weight for s, r in groups.items()} if weights is None
+              else {s: weights.get(s, min(weights.values(), default=1)) for s in groups})
+    taken: dict[str, array] = {s: array("q") for s in groups}
+    for slot, owner in enumerate(earliest_deadline_order({s: r.blocks for s, r in groups.items()}, wanted)):
+        taken[owner].append(slot)
+    stored = spark.createDataFrame(
+        [(owner, i // round_slots, slots[i:i + round_slots].tolist())
+         for owner, slots in taken.items() for i in range(0, len(slots), round_slots)],
+        "mix_group string, __round long, __slots array<bigint>")
+    schedule = stored.where(F.col("mix_group") != REST).select(
+        F.concat(F.lit("="), "mix_group").alias("__source"), "__round", "__slots")
+    if REST in groups:
+        schedule = schedule.unionByName(_pool_schedule(
+            per_source.where(F.col("mix_group") == REST), stored.where(F.col("mix_group") == REST), groups[REST].blocks,
+            round_slots, rows_per_bucket))
+    if sum(map(len, taken.values())) <= BROADCAST_BLOCKS:
+        schedule = F.broadcast(schedule)
+
+    # A row's number within its source: rows are bucketed by their hash, so no source sits in one task.
+    bits = max(6, math.ceil(math.log2(max(r.largest for r in groups.values()) / rows_per_bucket)))
     keyed = keyed.withColumn("__bucket", F.shiftright("__order", 64 - bits))
-    before = Window.partitionBy("mix_group").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (keyed.groupBy("mix_group", "__bucket").count()
+    before = Window.partitionBy("__source").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (keyed.groupBy("__source", "__bucket").count()
                .withColumn("__before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count"))
-    within = Window.partitionBy("mix_group", "__bucket").orderBy("__order")
+    within = Window.partitionBy("__source", "__bucket").orderBy("__order")
     number = F.col("__before") + F.row_number().over(within) - 1
-    numbered = keyed.join(offsets, ["mix_group", "__bucket"]).withColumn("__number", number)
+    numbered = keyed.join(offsets, ["__source", "__bucket"]).withColumn("__number", number)
 
     block = F.floor(F.col("__number") / block_rows).cast("long")
-    schedule = spark.createDataFrame(
-        [(name, i // round_slots, slots[i:i + round_slots].tolist())
-         for name, slots in taken.items() for i in range(0, len(slots), round_slots)],
-        "mix_group string, __round long, __slots array<bigint>")
-    if sum(map(len, taken.values())) <= BROADCAST_BLOCKS:
-        schedule = F.broadcast(schedule)
-    return (numbered.withColumn("__round", F.floor(block / round_slots)).join(schedule, ["mix_group", "__round"])
+    return (numbered.withColumn("__round", F.floor(block / round_slots)).join(schedule, ["__source", "__round"])
             .withColumn("mix_block", F.col("__slots")[F.pmod(block, F.lit(round_slots)).cast("int")])
             .withColumn("mix_position", F.col("mix_block") * block_rows + F.pmod(F.col("__number"), F.lit(block_rows)))
             .select(*docs.columns, "mix_group", "mix_block", "mix_position"))
+
+
+def _pool_schedule(sources: DataFrame, slots: DataFrame, blocks: int, round_slots: int, rows_per_bucket: int) -> DataFrame:
+    """Deals the pool's slots to its sources' blocks by deadline: ``__source, __round, __slots``."""
+    # Sources start at different phases, or those of equal weight would come all at once.
+    phase = F.pmod(F.xxhash64("__source"), F.lit(1 << 20)) / (1 << 20)
+    pace = F.col("__weight") * F.col("__blocks") / F.col("count")  # blocks by time, in step with rows
+    due = (sources.select("__source", pace.alias("__pace"), F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1)).alias("__k"))
+           .select("__source", "__k", ((F.col("__k") + phase) / F.col("__pace")).alias("__due")))
+    # Ranges of deadlines are numbered apart, so no task holds the whole pool.
+    ranges = min(10_000, -(-blocks // rows_per_bucket))
+    cuts = due.agg(F.percentile_approx("__due", [i / ranges for i in range(1, ranges)] or [0.5], 100_000)).first()[0]
+    at = F.size(F.filter(F.lit(sorted(set(cuts))), lambda c: c < F.col("__due")))
+    due = due.withColumn("__range", at)
+    sizes = {r["__range"]: r["count"] for r in due.groupBy("__range").count().collect()}
+    before = [0, *accumulate(sizes.get(r, 0) for r in range(max(sizes)))]
+    offset = F.element_at(F.lit(before), F.col("__range") + 1)
+    turn = offset + F.row_number().over(Window.partitionBy("__range").orderBy("__due", "__source", "__k")) - 1
+    dealt = slots.select(F.col("__round").alias("__turns"), "__slots")
+    placed = (due.withColumn("__turn", turn.cast("long")).withColumn("__turns", F.floor(F.col("__turn") / round_slots))
+              .join(dealt, "__turns")
+              .select("__source", "__k", F.col("__slots")[F.pmod("__turn", F.lit(round_slots)).cast("int")].alias("__slot")))
+    return (placed.groupBy("__source", F.floor(F.col("__k") / round_slots).alias("__round"))
+            .agg(F.sort_array(F.collect_list(F.struct("__k", "__slot")))["__slot"].alias("__slots")))

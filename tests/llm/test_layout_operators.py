@@ -135,3 +135,17 @@ def test_mix_holds_shares_and_every_row(spark, odd_docs):
     odd = mixing.mix_sources(odd_docs)
     assert odd.count() == odd_docs.count() and odd.select("mix_position").distinct().count() == odd.count()
     assert mixing.mix_sources(odd_docs.limit(0)).count() == 0
+
+
+def test_small_sources_beyond_the_named_ones_hold_their_shares(spark):
+    # One source of 6,400 rows by name, and in the pool 40 of 64 rows and one of 1,600.
+    i = F.col("id")
+    docs = spark.range(10_560).select(i.alias("doc_id"), F.when(i < 6400, "large").when(i < 8000, "middle").otherwise(
+        F.concat(F.lit("s"), (i % 40).cast("string"))).alias("source"))
+    mixed = mixing.mix_sources(docs, max_sources=1, block_rows=4, round_slots=16, rows_per_bucket=100)
+    rows = mixed.orderBy("mix_position").collect()
+    assert len({r.doc_id for r in rows}) == len({r.mix_position for r in rows}) == 10_560
+    # Weights are 80, 40 and 40 times 8, so the small sources have 8 in 11 of the rows as long as they last.
+    first = Counter(r.source for r in rows[:3000])
+    assert abs(first["large"] - 3000 * 80 / 440) <= 8 and abs(first["middle"] - 3000 * 40 / 440) <= 24
+    assert all(abs(first[f"s{k}"] - 3000 * 8 / 440) <= 8 for k in range(40))
