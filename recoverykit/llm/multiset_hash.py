@@ -7,7 +7,7 @@ taken from a fingerprint without the rest of the text.
 
 The first two lanes sum hashes of whole paragraphs and decide equality.  The
 third counts neighbouring word pairs.  Each pair adds a pseudo-random bit to
-every other lane, four lanes to a long; sums of such bits compare like vectors
+every other lane, two lanes to a long; sums of such bits compare like vectors
 of +1 and -1 votes, whose cosine estimates the cosine of two texts' word-pair
 counts (Alon, Matias and Szegedy, "The space complexity of approximating the
 frequency moments", 1996) with a standard error of about 1 / sqrt(64).
@@ -24,11 +24,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE_BITS = (1 << 62) - 1  # the first three lanes, modulo 2**62
-_LANE_BITS = 0x3FFF3FFF3FFF3FFF  # four lanes modulo 2**14, with room for the carry of a sum
-_HEAD, _CONTENT = 3, 16
+_LANE_BITS = 0x3FFFFFFF3FFFFFFF  # two lanes modulo 2**30, with room for the carry of a sum
+_HEAD, _CONTENT = 3, 32
 _GROUP = 120  # bits summed in lanes of eight bits before they can overflow
 _BYTE_ONES = 0x0101010101010101
-_EVEN_BYTES = 0x00FF00FF00FF00FF
+_LANE_BYTES = 0x000000FF000000FF
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -54,16 +54,16 @@ def _word_pairs(paragraph: Column) -> Column:
 def _votes(pairs: Column) -> Column:
     """Per lane, how many of the hashes have their bit for that lane set."""
     zeros = lambda n: F.array_repeat(F.lit(0).cast("long"), n)
-    half = _CONTENT // 2
+    packed = _CONTENT // 4  # longs of eight lanes
 
     def group(start: Column) -> Column:
-        return F.aggregate(F.slice(pairs, start, _GROUP), zeros(half), lambda sums, h: F.array(
-            *[sums[i] + F.shiftright(h, i).bitwiseAND(F.lit(_BYTE_ONES)) for i in range(half)]))
+        return F.aggregate(F.slice(pairs, start, _GROUP), zeros(packed), lambda sums, h: F.array(
+            *[sums[i] + F.shiftright(h, i).bitwiseAND(F.lit(_BYTE_ONES)) for i in range(packed)]))
 
     groups = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(_GROUP)), group)
     return F.aggregate(groups, zeros(_CONTENT), lambda sums, g: F.array(
-        *[sums[2 * i + odd].bitwiseAND(F.lit(_LANE_BITS))
-          + F.shiftright(g[i], 8 * odd).bitwiseAND(F.lit(_EVEN_BYTES)) for i in range(half) for odd in (0, 1)]))
+        *[sums[4 * i + byte].bitwiseAND(F.lit(_LANE_BITS))
+          + F.shiftright(g[i], 8 * byte).bitwiseAND(F.lit(_LANE_BYTES)) for i in range(packed) for byte in range(4)]))
 
 
 def fingerprint(text: Column) -> Column:
@@ -87,7 +87,7 @@ def combine(a: Column, b: Column) -> Column:
 def remove(a: Column, b: Column) -> Column:
     """Fingerprint ``a`` without the paragraphs of ``b``, all of which it holds."""
     negated = F.zip_with(b, _masks(), lambda x, m: x.bitwiseAND(m).bitwiseXOR(m))
-    one = F.lit([1] * _HEAD + [0x0001000100010001] * _CONTENT)
+    one = F.lit([1] * _HEAD + [0x0000000100000001] * _CONTENT)
     return _add(_add(a, negated), one)
 
 
@@ -102,12 +102,10 @@ def likeness(a: Column, b: Column) -> Column:
 
     Other texts compare by the cosine of their votes, below 0 counted as 0.
     """
-    half = 1 << 13
-
     def votes(v: Column) -> Column:
         lanes = F.flatten(F.transform(F.slice(v, _HEAD + 1, _CONTENT), lambda x: F.array(
-            *[F.shiftright(x, 16 * i).bitwiseAND(F.lit(0x3FFF)) for i in range(4)])))
-        return F.transform(lanes, lambda s: (F.pmod(2 * s - v[2] + half, F.lit(2 * half)) - half).cast("double"))
+            *[F.shiftright(x, 32 * i).bitwiseAND(F.lit(0x3FFFFFFF)) for i in range(2)])))
+        return F.transform(lanes, lambda s: (2 * s - v[2]).cast("double"))
 
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
     cosine = _let(F.struct(votes(a).alias("a"), votes(b).alias("b")), lambda v: dot(v["a"], v["b"]) / F.greatest(

@@ -98,6 +98,13 @@ def test_likeness_follows_shared_text(spark, prose, odd_docs):
     assert all(len(v) == 1 for v in by_text.values()) and len({min(v) for v in by_text.values()}) == len(by_text)
 
 
+def test_likeness_of_a_line_repeated_many_times(spark, prose):
+    line, other = "a b\n" * 10_000, prose(5, 300)
+    df = spark.createDataFrame([(line, line[:len(line) * 2 // 3] + other)], "a string, b string")
+    f = {c: multiset_hash.fingerprint(F.col(c)) for c in "ab"}
+    assert df.select(multiset_hash.likeness(f["a"], f["b"])).first()[0] > 0.95
+
+
 @pytest.mark.parametrize("tiers", [(64, 32, 16), (2048, 1024, 512, 256)])
 def test_packing_holds_every_token_once(spark, odd_docs, tiers):
     rows = packing.pack_documents(odd_docs, tiers=tiers, step_tokens=128, buffer_tokens=200).collect()
