@@ -11,7 +11,7 @@ from recoverykit.llm.mixing import mix_sources
 from recoverykit.llm.ngram_join import similar_documents
 from recoverykit.llm.packing import pack_documents
 from recoverykit.llm.quality import fit_quality, quality_score
-from recoverykit.llm.sharding import assign_shards
+from recoverykit.llm.sharding import assign_shards, write_shards
 from recoverykit.llm.warc import find_revisits, read_archives, write_archives
 from recoverykit.session import scratch_path
 
@@ -47,9 +47,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document in a mix that lifts small sources."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source")
-    return mix_sources(docs)
+    """All documents, each with its place in a mix that lifts small sources."""
+    return mix_sources(_table(spark, folder, "documents"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,9 +70,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source")
-    return assign_shards(docs, ["doc_id"], SHARDS)
+    """Writes all documents to their shards and returns them as read back from there."""
+    placed, path = assign_shards(_table(spark, folder, "documents"), ["doc_id"], SHARDS), scratch_path(spark, "shards")
+    write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path)
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from recoverykit.llm import chat_windows, mixing, sharding, warc
+from recoverykit.llm import chat_windows, mixing, queries, sharding, warc
 
 
 @given(st.text(alphabet="<|\\>im_start end\n", max_size=30))
@@ -149,3 +149,10 @@ def test_small_sources_beyond_the_named_ones_hold_their_shares(spark):
     first = Counter(r.source for r in rows[:3000])
     assert abs(first["large"] - 3000 * 80 / 440) <= 8 and abs(first["middle"] - 3000 * 40 / 440) <= 24
     assert all(abs(first[f"s{k}"] - 3000 * 8 / 440) <= 8 for k in range(40))
+
+
+@pytest.mark.parametrize("query", [queries.mixed_documents, queries.document_shards])
+def test_layout_queries_return_whole_documents(spark, sf0001, query):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    found = query(spark, sf0001).select(docs.columns)
+    assert found.count() == docs.count() and found.exceptAll(docs).isEmpty()
