@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recoverykit.llm.language_id import learn_prototypes, predict_language
 from recoverykit.llm.lattice_dedup import near_duplicate_vectors
+from recoverykit.llm.main_text import extract_main_text, fit_page_model
 from recoverykit.llm.mixing import mix_sources
 from recoverykit.llm.ngram_join import similar_documents
 from recoverykit.llm.packing import pack_documents
@@ -79,3 +80,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of near-duplicate embeddings."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    text = extract_main_text(F.col("html"), fit_page_model())
+    return (_table(spark, folder, "pages").select("page_id", "url", text.alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
