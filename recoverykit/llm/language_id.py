@@ -7,7 +7,8 @@ language's prototype bundles the profiles of labelled documents, and a
 document belongs to the language whose prototype has the highest cosine with
 its profile (Joshi, Halseth and Kanerva, "Language geometry using random
 indexing", 2016).  Profiles without common n-grams have a cosine near 0, so a
-text that is no closer to any language than chance allows has none of them.
+longer text that is no closer to any language than chance allows is most
+likely in none of them (:func:`is_unlike_all`).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 NGRAM = 3
 DIMENSIONS = 1024
 UNKNOWN = "und"
+MIN_LETTERS = 40
 _CHUNK = 1 << 20
 
 
@@ -117,12 +119,13 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS,
                      max_documents: int = 4_000) -> dict[str, np.ndarray]:
     """A unit vector for each language, from rows ``text, lang``.
 
-    At most about ``max_documents`` rows a language are used, picked evenly by
-    a hash of the text; rows without a label are ignored.
+    About ``max_documents`` different texts a language are used at most, picked
+    evenly by a hash; repeated texts count once and rows without a label not at all.
     """
     labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r.lang: r.texts for r in labelled.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")).collect()}
     if not counts:
         return {}
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
@@ -140,7 +143,7 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS,
             yield pd.DataFrame({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]})
 
     # The sample is small, so a few tasks hold it and send one vector a language each.
-    parts = labelled.where(keep).repartition(12).mapInPandas(bundle, "lang string, bundle array<double>").collect()
+    parts = labelled.where(keep).dropDuplicates().repartition(12).mapInPandas(bundle, "lang string, bundle array<double>").collect()
     prototypes: dict[str, np.ndarray] = {}
     for r in parts:
         prototypes[r.lang] = prototypes.get(r.lang, 0) + np.asarray(r.bundle)
@@ -156,13 +159,12 @@ def chance_cosine(languages: int, dimensions: int = DIMENSIONS, risk: float = 0.
 
 
 def predict_language(text: Column, prototypes: dict[str, np.ndarray], dimensions: int = DIMENSIONS) -> Column:
-    """A struct ``lang, score`` for each text: the nearest prototype and its cosine, from 0 to 1.
+    """A struct ``lang, score`` for each text: the nearest prototype and its cosine, 0 if that is negative.
 
-    Null texts, texts without a letter, texts no nearer than chance allows, and
-    all texts if there are no prototypes get language ``und`` and score 0.
+    Null texts, texts without a letter, and all texts if there are no prototypes
+    get language ``und`` and score 0.  Texts of any length count as a whole.
     """
     names = list(prototypes)
-    chance = chance_cosine(len(names), dimensions) if names else 0.0
     matrix = np.stack([prototypes[n] for n in names]) if names else None
 
     @F.pandas_udf("lang string, score double")
@@ -172,12 +174,22 @@ def predict_language(text: Column, prototypes: dict[str, np.ndarray], dimensions
             found = []
             for text in batch:
                 vector = build.profile(text) if names else None
-                cosines = np.zeros(1) if vector is None else matrix @ _unit(vector)
-                best = int(cosines.argmax())
-                if cosines[best] <= chance:
+                if vector is None:
                     found.append((UNKNOWN, 0.0))
-                else:
-                    found.append((names[best], min(1.0, float(cosines[best]))))
+                    continue
+                cosines = matrix @ _unit(vector)
+                best = int(cosines.argmax())
+                found.append((names[best], min(1.0, max(0.0, float(cosines[best])))))
             yield pd.DataFrame(found, columns=["lang", "score"])
 
     return predict(text)
+
+
+def is_unlike_all(text: Column, score: Column, languages: int, dimensions: int = DIMENSIONS,
+                  min_letters: int = MIN_LETTERS) -> Column:
+    """True for texts no nearer to their best of so many prototypes than chance allows.
+
+    Texts with fewer than ``min_letters`` letters are too short to tell, so this is false for them.
+    """
+    letters = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"\P{L}+", ""))
+    return (score <= chance_cosine(languages, dimensions)) & (letters >= min_letters)

@@ -35,12 +35,30 @@ def test_language_of_odd_texts(spark, odd_docs):
     by_id = {r.doc_id: r.p for r in found}
     assert len(found) == odd_docs.count()
     assert all(by_id[i] == (language_id.UNKNOWN, 0.0) for i in (3, 4, 5, 6))
-    assert by_id[1].lang in ("en", "de")
+    assert by_id[1].lang in ("en", "de") and by_id[9].lang in ("en", "de")
     assert language_id.learn_prototypes(odd_docs.limit(0)) == {}
     untrained = odd_docs.select(language_id.predict_language(F.col("text"), {}).alias("p")).collect()
     assert {r.p.lang for r in untrained} == {language_id.UNKNOWN}
 
 
+def test_every_text_with_a_letter_has_a_language(spark, prose):
+    rows = [(prose(f"{v}{i}", 30, v), v[:2]) for v in ("aeioulmn", "bdgpqvwy") for i in range(20)]
+    known = language_id.learn_prototypes(spark.createDataFrame(rows, "text string, lang string"))
+    texts = spark.createDataFrame([(t,) for t in ("A.", "Жизнь", "é", "x" * 200_000, "д" * 60, "7 b")], "text string")
+    found = texts.select("text", language_id.predict_language(F.col("text"), known).alias("p"))
+    found = found.withColumn("unlike", language_id.is_unlike_all(F.col("text"), F.col("p.score"), len(known))).collect()
+    assert all(r.p.lang in ("ae", "bd") and 0 <= r.p.score <= 1 for r in found)
+    unlike = {r.text: r.unlike for r in found}
+    assert not unlike["A."] and not unlike["Жизнь"] and unlike["д" * 60]
+
+
+def test_a_language_whose_label_lies_on_one_repeated_text(spark, prose):
+    rows = [(prose(0, 30, "bdgpqvwy"), "bb")] * 3_000 + [(prose(i, 30, "aeioulmn"), "aa") for i in range(50)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    known = language_id.learn_prototypes(docs, max_documents=10)
+    assert set(known) == {"aa", "bb"}
+
+
 def test_profile_is_the_bundle_of_bound_letters():
     build = language_id.Profiler(64)
     letter = lambda c: build._letter_vector(ord(c))
