@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoverykit.llm.language_id import UNKNOWN, learn_prototypes, predict_language
+from recoverykit.llm.language_id import UNKNOWN, is_unlike_all, learn_prototypes, predict_language
 from recoverykit.llm.mixing import mix_sources
 from recoverykit.llm.ngram_join import keep_first_similar
 from recoverykit.llm.packing import pack_documents
@@ -29,9 +29,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without any labelled text no language can be recognised, and all documents stay."""
+    """Documents without a letter go, and those of some length that are unlike all known languages.
+
+    Without any labelled text no language can be recognised, and all documents stay.
+    """
     prototypes = learn_prototypes(docs)
-    return docs.where(predict_language(F.col("text"), prototypes)["lang"] != UNKNOWN) if prototypes else docs
+    if not prototypes:
+        return docs
+    found = docs.select(F.struct("*").alias("doc"), predict_language(F.col("text"), prototypes).alias("language"))
+    unlike = is_unlike_all(F.col("doc.text"), F.col("language.score"), len(prototypes))
+    return found.where((F.col("language.lang") != UNKNOWN) & ~unlike).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
