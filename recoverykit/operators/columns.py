@@ -36,7 +36,8 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
-def _snake(name: str) -> str:
+def snake_name(name: str) -> str:
+    """A header in lower case without accents, other signs than letters and digits as underscores."""
     import unicodedata
     folded = unicodedata.normalize("NFKD", name)
     folded = "".join(ch for ch in folded if not unicodedata.combining(ch))
@@ -45,7 +46,7 @@ def _snake(name: str) -> str:
 
 def normalize_headers(df: DataFrame, style: str = "snake", prefix: str = "") -> DataFrame:
     """Lower-, upper- or snake-cases every name, optionally with a prefix; collisions raise."""
-    fn = {"lower": str.lower, "upper": str.upper, "snake": _snake}[style]
+    fn = {"lower": str.lower, "upper": str.upper, "snake": snake_name}[style]
     names = [prefix + fn(c) for c in df.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"renaming would merge columns: {names}")

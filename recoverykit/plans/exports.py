@@ -71,12 +71,12 @@ def _read_text(spark: SparkSession, path: str, headers: Mapping[str, str], colum
 
 
 def _read_sheets(spark: SparkSession, path: str, headers: Mapping[str, str], columns) -> DataFrame:
-    """Rows of one or more workbooks; ``src_row`` orders them over all, files by name."""
-    names = sorted(p.rsplit("/", 1)[-1] for p in list_files(spark, [path]))
-    files = spark.createDataFrame(list(zip(names, range(len(names)))), "src_file string, file_no bigint")
-    rows = normalize_headers(rename_columns(scan_workbooks(spark, path, SHEET), headers))
+    """Rows of one or more workbooks; ``src_row`` orders them over all, files by path."""
+    paths = sorted(list_files(spark, [path]))
+    files = spark.createDataFrame(list(zip(paths, range(len(paths)))), "src_path string, file_no bigint")
+    rows = normalize_headers(rename_columns(scan_workbooks(spark, path, SHEET, with_path=True), headers))
     position = F.shiftleft("file_no", _SHEET_ROWS_BITS) + F.col("src_row")
-    rows = rows.join(F.broadcast(files), "src_file").withColumn("src_row", position).drop("src_file", "file_no")
+    rows = rows.join(F.broadcast(files), "src_path").withColumn("src_row", position).drop("src_path", "src_file", "file_no")
     return _with_columns(rows, columns)
 
 

@@ -5,7 +5,8 @@ on an executor with ``zipfile`` and ``xml.etree`` and emits one row per
 sheet row, every value as text, with ``src_file`` and ``src_row`` (the
 1-based data row within the sheet) for load order.  Shared and inline
 strings, sparse cells, booleans and date serials (numbers in a date format,
-written as ``yyyy-MM-dd HH:mm:ss``) are handled.  Parallelism is per file.
+written as ``yyyy-MM-dd HH:mm:ss``) are handled.  Parallelism is per file, and
+a sheet is read and emitted some thousand rows at a time.
 
 A folder may mix layouts, so a first pass reads only header rows; files are
 grouped by header and each group is read with its own schema.
@@ -18,6 +19,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,7 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
 # Built-in number formats that show a date or time.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_BATCH_ROWS = 10_000
 _EPOCH = dt.datetime(1899, 12, 30)
 
 
@@ -109,8 +112,11 @@ class _Workbook:
     def rows(self, sheet: str | None) -> Iterator[list[str | None]]:
         """Sheet rows as lists of text, gaps filled with None; row gaps give empty rows."""
         with self.zip.open(self.sheet_path(sheet)) as fh:
-            expected = 1
-            for _, el in ET.iterparse(fh):
+            expected, sheet_data = 1, None
+            for event, el in ET.iterparse(fh, ("start", "end")):
+                if event == "start":
+                    sheet_data = el if el.tag == f"{{{_NS['m']}}}sheetData" else sheet_data
+                    continue
                 if el.tag != f"{{{_NS['m']}}}row":
                     continue
                 number = int(el.get("r", expected))
@@ -124,7 +130,7 @@ class _Workbook:
                 width = max(cells) + 1 if cells else 0
                 yield [cells.get(i) for i in range(width)]
                 expected = number + 1
-                el.clear()
+                sheet_data.clear()
 
 
 def _header_of(data: bytes, sheet: str | None) -> list[str]:
@@ -155,29 +161,31 @@ def _read_group(spark: SparkSession, paths: Sequence[str], header: list[str],
     def read(batches):
         for b in batches:
             for path, content in zip(b["path"], b["content"]):
-                rows = list(_Workbook(content).rows(sheet))[1:]
-                data = {h: [(r[i] if i < len(r) else None) for r in rows] for i, h in enumerate(header)}
-                frame = pd.DataFrame(data, columns=header)
-                frame.insert(0, "src_row", list(range(1, len(rows) + 1)))
-                frame.insert(0, "src_file", path.rsplit("/", 1)[-1])
-                if width:
-                    frame = frame[frame[header].notna().any(axis=1)]
-                yield frame
-
-    schema = ", ".join(["src_file string", "src_row bigint"] + [f"`{h}` string" for h in header])
+                rows, before = islice(_Workbook(content).rows(sheet), 1, None), 0
+                while part := list(islice(rows, _BATCH_ROWS)):
+                    data = {h: [(r[i] if i < len(r) else None) for r in part] for i, h in enumerate(header)}
+                    frame = pd.DataFrame(data, columns=header)
+                    frame.insert(0, "src_row", range(before + 1, before + len(part) + 1))
+                    frame.insert(0, "src_file", path.rsplit("/", 1)[-1])
+                    frame.insert(0, "src_path", path)
+                    before += len(part)
+                    yield frame[frame[header].notna().any(axis=1)] if width else frame
+
+    schema = ", ".join(["src_path string", "src_file string", "src_row bigint"] + [f"`{h}` string" for h in header])
     files = spark.read.format("binaryFile").load(list(paths)).select("path", "content")
     return files.mapInPandas(read, schema)
 
 
 def scan_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str | None = None,
                    layouts: Mapping[str, Mapping[str, str]] | None = None,
-                   layout_column: str | None = None) -> DataFrame:
+                   layout_column: str | None = None, with_path: bool = False) -> DataFrame:
     """Reads a named (or the first) sheet of every workbook as text, missing-value tokens as null.
 
     ``layouts`` maps the first header name of a layout to a rename mapping;
     a file whose first header is not listed uses the ``"*"`` entry, if any.
     Files of different layouts are appended by column name; ``layout_column``
     names a column that gets the first header name of each row's file.
+    ``with_path`` keeps ``src_path``, as files of several folders may share a name.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     groups: dict[str, list[str]] = {}
@@ -198,7 +206,7 @@ def scan_workbooks(spark: SparkSession, paths: str | Sequence[str], sheet: str |
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return out if with_path else out.drop("src_path")
 
 
 # Export column names of the two ERP layouts and the conformed names they take.

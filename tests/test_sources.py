@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
+import tracemalloc
 import zipfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from recoverykit.plans.exports import LEDGER_HEADERS, _read_sheets
 from recoverykit.sources.delimited import scan_delimited
-from recoverykit.sources.workbooks import scan_export_folder, scan_workbooks
+from recoverykit.sources.workbooks import _Workbook, scan_export_folder, scan_workbooks
 
 
 def _write(path: str, text: str) -> None:
@@ -27,6 +33,40 @@ def test_delimited_na_tokens_quotes_and_column_order(spark, out_dir):
     assert rows["009"].src_file == "b.csv"
 
 
+# Made-up cells: separators, quotes and line breaks that a reader of single lines would trip over.
+_TRICKY = ['a', '', ' b ', 'x;y', 'say ""hi""', 'two\nlines', 'odd "" and\n"";more\r\nlines', 'NA', '007', 'é' * 9]
+
+
+@pytest.mark.parametrize("range_bytes", [7, 64, 1_000, 1 << 20])
+def test_records_do_not_depend_on_where_a_file_is_cut(spark, out_dir, range_bytes):
+    rng = random.Random(1)
+    rows = [[str(i), *rng.choices(_TRICKY, k=2)] for i in range(60)]
+    quoted = lambda c: f'"{c}"' if set(c) & set(';"\n\r') else c
+    text = "\n".join(";".join(map(quoted, r)) for r in [["ID", 'No"ta'.replace('"', '""'), "Otro"], *rows])
+    for name, end in (("a", ""), ("b", "\n"), ("c", "\n\n")):
+        with open(os.path.join(out_dir, f"{name}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(text + end)
+    found = scan_delimited(spark, out_dir, record_column="record_no", range_bytes=range_bytes).collect()
+    clean = lambda c: None if c in ("", "NA") else c.replace('""', '"')
+    expected = [(i, *map(clean, r)) for i, r in enumerate(rows, 1)]
+    for name in "abc":
+        assert sorted(tuple(r)[:4] for r in found if r.src_file == f"{name}.csv") == expected
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, out_dir):
+    _write(os.path.join(out_dir, "a.csv"), "id;t\n" + "".join(f'{i};"x\n;{i}"\n' for i in range(2_000)))
+    rows = scan_delimited(spark, out_dir, range_bytes=4_000).withColumn("task", F.spark_partition_id())
+    assert rows.count() == 2_000 and rows.select("task").distinct().count() > 3
+
+
+def test_short_long_and_undecodable_records(spark, out_dir):
+    with open(os.path.join(out_dir, "a.csv"), "wb") as f:
+        f.write(b'\xef\xbb\xbfa;b\r\n1\r\n2;"x";9\r\n3;\xff\r\n')
+    open(os.path.join(out_dir, "empty.csv"), "w").close()
+    rows = scan_delimited(spark, out_dir, with_source=False).collect()
+    assert sorted(map(tuple, rows)) == [("1", None), ("2", "x"), ("3", "\ufffd")]
+
+
 def _cell(ref, value, kind=None, style=None):
     attrs = f' r="{ref}"' + (f' t="{kind}"' if kind else "") + (f' s="{style}"' if style is not None else "")
     if kind == "inlineStr":
@@ -75,3 +115,34 @@ def test_workbooks_sparse_cells_dates_and_layouts(spark, out_dir):
     supplier = items[("suppliers.xlsx", 1)]
     assert supplier.party_no == "P-9" and supplier.amount == "7" and supplier.erp_ref == "R-11"
     assert len(next(iter(items.values()))) == 24
+
+
+def _peak_memory_of_reading(path: str, rows: int) -> int:
+    _xlsx(path, [(i, [(f"A{i}", "1"), (f"B{i}", "text", "inlineStr")]) for i in range(1, rows + 1)], [])
+    book = _Workbook(open(path, "rb").read())
+    tracemalloc.start()
+    assert sum(1 for _ in book.rows("DB")) == rows
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_memory_does_not_grow_with_the_rows_of_a_sheet(out_dir):
+    path = os.path.join(out_dir, "a.xlsx")
+    assert _peak_memory_of_reading(path, 40_000) < 1.5 * _peak_memory_of_reading(path, 4_000)
+
+
+def test_a_sheet_of_several_batches_keeps_its_row_numbers(spark, out_dir):
+    rows = [(1, [("A1", "n", "inlineStr")]), *((i, [(f"A{i}", i)]) for i in range(2, 25_001) if i % 1_000)]
+    _xlsx(os.path.join(out_dir, "a.xlsx"), rows, [])
+    found = scan_workbooks(spark, out_dir)
+    assert found.count() == len(rows) - 1 and found.where("src_row + 1 != cast(n AS int)").isEmpty()
+
+
+def test_workbooks_of_one_name_in_two_folders(spark, out_dir):
+    for month in (1, 2):
+        os.makedirs(os.path.join(out_dir, f"month_{month}"))
+        _xlsx(os.path.join(out_dir, f"month_{month}", "ledger.xlsx"),
+              [(1, [("A1", "NFOLIO", "inlineStr")]), (2, [("A2", month)])], [])
+    rows = _read_sheets(spark, f"{out_dir}/*", LEDGER_HEADERS, ["case_no"]).orderBy("src_row").collect()
+    assert [r.case_no for r in rows] == ["1", "2"] and rows[0].src_row != rows[1].src_row
