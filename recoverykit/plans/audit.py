@@ -26,15 +26,20 @@ AUDIT_COLUMNS = ["loc_label", "reserved_on", "writeoff_id", "case_no", "carrier"
                  "case_created_on", "case_owner", "case_state", "case_cost", "comment", "early"]
 
 
-def headers_from_lines(case_lines: DataFrame) -> DataFrame:
+def headers_from_lines(case_lines: DataFrame, keep_incomplete: bool = False) -> DataFrame:
     """Case lines summed into headers; lines with a null in any header key are left out.
 
     A case whose lines disagree on owner or state gives several headers.
+    ``keep_incomplete`` keeps the lines left out, in groups that are not ``complete``.
     """
     typed = (case_lines.withColumn("created_on", parse_date("created_on"))
              .withColumn("cost", parse_money("cost")))
-    return (typed.dropna(subset=HEADER_KEYS).groupBy(*HEADER_KEYS)
-            .agg(total("cost").alias("case_cost"), F.count(F.lit(1)).alias("n_lines")))
+    typed = typed if keep_incomplete else typed.dropna(subset=HEADER_KEYS)
+    headers = typed.groupBy(*HEADER_KEYS).agg(total("cost").alias("case_cost"), F.count(F.lit(1)).alias("n_lines"))
+    if not keep_incomplete:
+        return headers
+    return headers.withColumn("complete", F.array_size(F.array_compact(F.array(
+        *[F.col(k).cast("string") for k in HEADER_KEYS]))) == len(HEADER_KEYS))
 
 
 def case_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,10 +49,10 @@ def case_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def header_load_counts(case_lines: DataFrame) -> DataFrame:
     """Case lines read and headers produced, for the load log (one small action)."""
-    headers = headers_from_lines(case_lines)
-    return (case_lines.agg(F.count(F.lit(1)).alias("n")).select(F.lit("case_lines").alias("measure"), "n")
-            .unionByName(headers.agg(F.count(F.lit(1)).alias("n"))
-                         .select(F.lit("case_headers").alias("measure"), "n")))
+    counts = headers_from_lines(case_lines, keep_incomplete=True).agg(
+        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("lines"), F.count_if("complete").alias("headers"))
+    return counts.select(F.inline(F.array(F.struct(F.lit("case_lines").alias("measure"), F.col("lines").alias("n")),
+                                          F.struct(F.lit("case_headers").alias("measure"), F.col("headers").alias("n")))))
 
 
 def duplicate_case_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

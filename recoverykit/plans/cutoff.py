@@ -1,9 +1,9 @@
-"""The cut-off job: one entry point that reconciles a cut-off and writes its reports.
+"""The cut-off job: one entry point that reconciles a cut-off and publishes its reports.
 
-``run_cutoff`` takes the input location, the output root, the cut-off
-dates and the run date.  It writes the per-line detail first and derives
-the exception sets from the written copy, so later steps read a stored
-table instead of recomputing the reconciliation.
+The per-line detail and the write-off report are written first; the document
+report, the audit table, the month matrix and the exception sets start from
+the stored copies.  All of them are published together at the end, so a stopped
+run leaves readers with the earlier one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from recoverykit.functions import rules
 from recoverykit.functions.parsing import TOTAL_TYPE, total
-from recoverykit.plans.audit import audit_from_sources, audit_rows, headers_from_lines
+from recoverykit.plans.audit import audit_rows, headers_from_lines, recovery_matrix
 from recoverykit.plans.closures import closure_gap_sets
 from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.erp import all_items, first_items
@@ -24,42 +24,38 @@ from recoverykit.plans.ledger import current_ledger_typed
 from recoverykit.plans.params import DEFAULT_PARAMS, CutoffParams
 from recoverykit.plans.reconcile import DETAIL_COLUMNS, document_summary, reconcile_detail, writeoff_summary
 from recoverykit.session import scratch_path
-from recoverykit.sinks.datasets import (
-    dataset_totals, run_folder, run_stamp, write_dataset, write_if_rows, write_manifest,
-)
+from recoverykit.sinks.publication import Version, Written, cutoff_folder, published, run_stamp
 from recoverykit.sources.tables import Sources
 
 DETAIL = "F4 Detalle"
 WRITEOFF_REPORT = "F4"
 DOCUMENT_REPORT = "DC"
-AUDIT = "audit"
+AUDIT = "recobro"
+MATRIX = "mes_x_mes"
 BUNDLE = (DETAIL, WRITEOFF_REPORT, DOCUMENT_REPORT)
 EXCEPTION_SETS = ("yf4_ncf11", "nf4_ycf11", "yf4_ncd", "nf4_ycd")
 
 
 @dataclass(frozen=True)
 class CutoffRun:
+    """``root``: the cut-off's folder; ``folder``: this run's own; ``written``: its datasets by name."""
+
+    root: str
     folder: str
-    written: tuple[str, ...]
+    written: dict[str, Written]
 
 
-def write_bundle(spark: SparkSession, src: Sources, folder: str,
-                 params: CutoffParams = DEFAULT_PARAMS) -> list[str]:
-    """Writes the detail, the write-off report and the document report."""
-    write_dataset(reconcile_detail(src, params).select(*DETAIL_COLUMNS), f"{folder}/{DETAIL}")
-    write_dataset(writeoff_summary(src, params), f"{folder}/{WRITEOFF_REPORT}")
-    # The document report regroups the stored write-off report.
-    stored = spark.read.parquet(f"{folder}/{WRITEOFF_REPORT}")
-    write_dataset(document_summary(stored), f"{folder}/{DOCUMENT_REPORT}")
-    return list(BUNDLE)
+def write_bundle(version: Version, src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> None:
+    """Writes the detail, the write-off report and, from the latter, the document report."""
+    version.write(DETAIL, reconcile_detail(src, params).select(*DETAIL_COLUMNS))
+    stored = version.write(WRITEOFF_REPORT, writeoff_summary(src, params))
+    version.write(DOCUMENT_REPORT, document_summary(stored))
 
 
-def exception_frames(spark: SparkSession, src: Sources, folder: str,
-                     params: CutoffParams = DEFAULT_PARAMS) -> dict[str, DataFrame]:
+def exception_frames(detail: DataFrame, src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> dict[str, DataFrame]:
     """The four exception sets; the match sets come from the stored detail."""
     lines = select_eligible(src.writeoff_lines, params)
     no_closure, no_line = closure_gap_sets(lines, src.case_closures)
-    detail = spark.read.parquet(f"{folder}/{DETAIL}")
     return {
         "yf4_ncf11": no_closure.select("writeoff_id", "upc", "reserved_on", "cost", "carrier",
                                        "loc_label"),
@@ -69,82 +65,71 @@ def exception_frames(spark: SparkSession, src: Sources, folder: str,
     }
 
 
+def write_cutoff(version: Version, src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> CutoffRun:
+    """Writes all reports of a cut-off into ``version`` and publishes it."""
+    write_bundle(version, src, params)
+    audit = version.write(AUDIT, audit_rows(version.read(WRITEOFF_REPORT), headers_from_lines(src.case_lines), params))
+    version.write(MATRIX, recovery_matrix(audit))
+    version.write_sets(exception_frames(version.read(DETAIL), src, params), "exceptions")
+    version.publish()
+    return CutoffRun(version.root, version.folder, version.written)
+
+
 def run_cutoff(spark: SparkSession, tables_dir: str, out_root: str,
                run_date: dt.date | None = None,
                params: CutoffParams = DEFAULT_PARAMS) -> CutoffRun:
-    """Reconciles one cut-off and writes its reports, audit table and non-empty exception sets.
+    """Reconciles one cut-off and publishes its reports, audit table, month matrix and non-empty exception sets.
 
-    Rerunning the same cut-off and run date replaces every dataset of the
-    earlier run; the manifest lists the datasets of the latest run.
+    A rerun replaces all of them for readers, who find either run whole.
     """
-    src = Sources(spark, tables_dir)
-    folder = run_folder(out_root, params.cutoff, run_stamp(run_date or params.cutoff))
-    written = write_bundle(spark, src, folder, params)
-    stored = spark.read.parquet(f"{folder}/{WRITEOFF_REPORT}")
-    write_dataset(audit_rows(stored, headers_from_lines(src.case_lines), params), f"{folder}/{AUDIT}")
-    written.append(AUDIT)
-    for name, frame in exception_frames(spark, src, folder, params).items():
-        if write_if_rows(frame, f"{folder}/{name}"):
-            written.append(name)
-    write_manifest(spark, folder, written)
-    return CutoffRun(folder, tuple(written))
+    version = Version(spark, cutoff_folder(out_root, params.cutoff), run_stamp(run_date or params.cutoff))
+    return write_cutoff(version, Sources(spark, tables_dir), params)
 
 
 def write_cutoff_bundle(spark: SparkSession, tables_dir: str,
                         params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
-    """Writes the detail, write-off and document reports of a cut-off and lists them."""
-    out_root = scratch_path(spark, "cutoff")
-    folder = run_folder(out_root, params.cutoff, run_stamp(params.cutoff))
-    names = write_bundle(spark, Sources(spark, tables_dir), folder, params)
-    write_manifest(spark, folder, names)
-    return dataset_totals(spark, folder, names)
+    """Publishes the detail, write-off and document reports of a cut-off and lists them."""
+    version = Version(spark, cutoff_folder(scratch_path(spark, "cutoff"), params.cutoff), run_stamp(params.cutoff))
+    write_bundle(version, Sources(spark, tables_dir), params)
+    version.publish()
+    return published(spark, version.root).select("dataset", "rows", "cost")
 
 
 def exception_sets(spark: SparkSession, tables_dir: str,
                    params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
     """Sizes of the non-empty exception sets of a cut-off, each of which is written."""
     run = run_cutoff(spark, tables_dir, scratch_path(spark, "cutoff"), params=params)
-    sets = [n for n in run.written if n in EXCEPTION_SETS]
-    if not sets:
-        return spark.createDataFrame([], "set_name string, rows bigint, cost decimal(38,2)")
-    totals = dataset_totals(spark, run.folder, sets)
-    return totals.select(
-        F.col("dataset").alias("set_name"), "rows",
-        F.when(F.col("dataset") == "nf4_ycf11", F.lit(None)).otherwise(F.col("cost"))
-        .cast(TOTAL_TYPE).alias("cost"))
+    sets = published(spark, run.root).where(F.col("dataset").isin(*EXCEPTION_SETS))
+    return sets.select(F.col("dataset").alias("set_name"), "rows", "cost")
+
+
+def source_totals(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+    """``measure, value`` of a cut-off's inputs, each table read once."""
+    rows = F.count(F.lit(1))
+    headers = headers_from_lines(src.case_lines, keep_incomplete=True)
+    sums = [
+        select_eligible(src.writeoff_lines, params).agg(rows.alias("eligible_lines"), total("cost").alias("eligible_cost")),
+        current_ledger_typed(src.recovery_ledger).agg(rows.alias("ledger_writeoffs")),
+        first_items(all_items(src, ["src_file", "src_row", "erp_ref"])).agg(rows.alias("erp_references")),
+        headers.agg(F.coalesce(F.sum("n_lines"), F.lit(0)).alias("case_lines"), F.count_if("complete").alias("case_headers")),
+    ]
+    parts = [s.select(F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast(TOTAL_TYPE).alias("value"))
+                                         for c in s.columns]))) for s in sums]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
 
 
-def _measure(name: str, df: DataFrame, value) -> DataFrame:
-    return df.agg(value.cast(TOTAL_TYPE).alias("value")).select(F.lit(name).alias("measure"), "value")
+REPORT_MEASURES = {DETAIL: "detail", WRITEOFF_REPORT: "writeoff_summary", DOCUMENT_REPORT: "document_summary", AUDIT: "audit"}
 
 
 def control_totals(spark: SparkSession, tables_dir: str,
                    params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
-    """Row counts and cost totals at each step, so conservation of cost can be checked."""
-    src = Sources(spark, tables_dir)
-    rows = F.count(F.lit(1))
-    eligible = select_eligible(src.writeoff_lines, params)
-    detail = reconcile_detail(src, params)
-    groups = writeoff_summary(src, params)
-    documents = document_summary(groups)
-    audit = audit_from_sources(src, params)
-    parts = [
-        _measure("eligible_lines", eligible, rows),
-        _measure("eligible_cost", eligible, total("cost")),
-        _measure("ledger_writeoffs", current_ledger_typed(src.recovery_ledger), rows),
-        _measure("erp_references", first_items(all_items(src, ["src_file", "src_row", "erp_ref"])), rows),
-        _measure("detail_rows", detail, rows),
-        _measure("detail_cost", detail, total("cost")),
-        _measure("writeoff_summary_rows", groups, rows),
-        _measure("writeoff_summary_cost", groups, total("cost")),
-        _measure("document_summary_rows", documents, rows),
-        _measure("document_summary_cost", documents, total("cost")),
-        _measure("case_lines", src.case_lines, rows),
-        _measure("case_headers", headers_from_lines(src.case_lines), rows),
-        _measure("audit_rows", audit, rows),
-        _measure("audit_cost", audit, total("cost")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row counts and cost totals at each step, so conservation of cost can be checked.
+
+    Those of the reports were measured while the run wrote them.
+    """
+    run = run_cutoff(spark, tables_dir, scratch_path(spark, "cutoff"), params=params)
+    name = F.create_map(*[F.lit(x) for pair in REPORT_MEASURES.items() for x in pair])[F.col("dataset")]
+    measured = published(spark, run.root).select(name.alias("name"), "rows", "cost").where(F.col("name").isNotNull())
+    measured = measured.select(F.inline(F.array(*[
+        F.struct(F.concat("name", F.lit(f"_{c}")).alias("measure"), F.col(c).cast(TOTAL_TYPE).alias("value")) for c in ("rows", "cost")])))
+    return source_totals(Sources(spark, tables_dir), params).unionByName(measured)

@@ -7,9 +7,11 @@ and column pruning into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WRITEOFF_LINES = "writeoff_lines"
 RECOVERY_LEDGER = "recovery_ledger"
@@ -69,6 +71,11 @@ class Sources:
             self._frames[name] = read_table(self.spark, self.tables_dir, name)
         return self._frames[name]
 
+    def known_by(self, day: dt.date) -> Sources:
+        """The same tables as they were on ``day``: without the ERP items keyed in later."""
+        early = {n: self.table(n).where(F.to_date("entered_at") <= F.lit(day)) for n in (RECEIVABLE_ITEMS, PAYABLE_ITEMS)}
+        return Sources(self.spark, self.tables_dir, {**self._frames, **early})
+
     @property
     def writeoff_lines(self) -> DataFrame:
         return self.table(WRITEOFF_LINES)

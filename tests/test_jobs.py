@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from recoverykit.plans import erp, ingest, ledger, reconcile
-from recoverykit.plans.cutoff import BUNDLE, run_cutoff
+from recoverykit.plans import audit, erp, ingest, ledger, reconcile
+from recoverykit.plans.cutoff import BUNDLE, MATRIX, run_cutoff, write_bundle, write_cutoff
 from recoverykit.plans.ingest import CurrentLedgerTable, land_erp_items, land_extract, land_ledger, split_extract
-from recoverykit.sinks.datasets import read_manifest, write_if_rows
+from recoverykit.sinks.publication import Version, published, read_published
 from recoverykit.sources.tables import Sources, table_path
 from recoverykit.streaming import jobs as streams
 
@@ -24,21 +26,56 @@ def _same(a, b) -> bool:
 
 def test_cutoff_rerun_replaces_outputs(spark, sf0001, out_dir):
     first = run_cutoff(spark, sf0001, out_dir, run_date=dt.date(2022, 11, 4))
-    assert first.folder.endswith("cutoff=2022-11-04/run=221104")
-    counts = {n: spark.read.parquet(f"{first.folder}/{n}").count() for n in first.written}
+    assert "cutoff=2022-11-04/run=221104/" in first.folder
+    counts = {n: read_published(spark, first.root, n).count() for n in first.written}
+    assert counts == {n: w.rows for n, w in first.written.items()}
     second = run_cutoff(spark, sf0001, out_dir, run_date=dt.date(2022, 11, 4))
-    assert second.written == first.written
-    assert {n: spark.read.parquet(f"{second.folder}/{n}").count() for n in second.written} == counts
-    assert set(BUNDLE) <= set(read_manifest(spark, second.folder))
-    detail = spark.read.parquet(f"{second.folder}/F4 Detalle")
+    listed = published(spark, second.root).collect()
+    assert {r.dataset: r.rows for r in listed} == counts and set(BUNDLE) <= set(counts)
+    assert {r.version for r in listed} == {second.folder.rpartition("=")[2]}
+    detail = read_published(spark, second.root, "F4 Detalle")
     assert _same(detail, reconcile.reconcile_recoveries(spark, sf0001))
-
-
-def test_empty_set_is_not_written(spark, out_dir):
-    empty = spark.createDataFrame([], "a string")
-    path = os.path.join(out_dir, "nothing")
-    assert write_if_rows(empty, path) is False
-    assert not os.path.exists(path)
+    assert _same(read_published(spark, second.root, MATRIX), audit.recovery_month_matrix(spark, sf0001))
+    unmatched = read_published(spark, second.root, "yf4_ncd")
+    assert _same(unmatched, detail.where("match = 'yf4-ncd'"))
+
+
+def test_a_stopped_run_leaves_the_earlier_one_readable(spark, sf0001, out_dir):
+    class Stopped(Version):
+        def write(self, dataset, rows):
+            if len(self.written) == 2:
+                raise KeyboardInterrupt
+            return super().write(dataset, rows)
+
+    root, src = f"{out_dir}/reports", Sources(spark, sf0001)
+    write_bundle(early := Version(spark, root, "1"), src.known_by(dt.date(2022, 3, 1)))
+    early.publish()
+    before = published(spark, root).collect()
+    with pytest.raises(KeyboardInterrupt):
+        write_cutoff(Stopped(spark, root, "2"), src)
+    assert published(spark, root).collect() == before
+    assert {n: read_published(spark, root, n).count() for n in BUNDLE} == {r.dataset: r.rows for r in before}
+    write_bundle(late := Version(spark, root, "2"), src)
+    late.publish()
+    assert {r.run for r in published(spark, root).collect()} == {"2"}
+
+
+def test_publishing_empty_and_emptied_sets(spark, out_dir):
+    rows = spark.createDataFrame([(1, 2.5), (2, None)], "id long, cost double")
+    other = rows.drop("cost").withColumn("note", F.lit("x"))
+    version = Version(spark, out_dir, "1")
+    version.write_sets({"a": rows, "b": other, "none": rows.limit(0)}, "sets")
+    version.publish()
+    found = {r.dataset: (r.rows, r.cost) for r in published(spark, out_dir).collect()}
+    assert found == {"a": (2, decimal.Decimal("2.50")), "b": (2, None)}
+    assert read_published(spark, out_dir, "b").columns == ["id", "note"] and not os.path.exists(f"{version.folder}/sets/set_name=none")
+    emptied = Version(spark, out_dir, "2")
+    emptied.write("table", rows.where("id > 5"))
+    emptied.write_sets({"a": rows.where("id > 5"), "b": other.limit(0)}, "sets")
+    emptied.publish()
+    assert [(r.dataset, r.rows, r.cost) for r in published(spark, out_dir).collect()] == [("table", 0, 0)]
+    with pytest.raises(ValueError):
+        read_published(spark, out_dir, "a")
 
 
 def test_landing_jobs_split_and_keep_every_row(spark, sf0001, out_dir):
@@ -141,13 +178,6 @@ def test_case_header_load_log_and_return_lines(spark, sf0001, out_dir):
     assert "loc_class" in stored.columns and stored.count() > 0
 
 
-def test_set_that_becomes_empty_loses_its_old_rows(spark, out_dir):
-    path = f"{out_dir}/set"
-    assert write_if_rows(spark.range(3), path)
-    assert not write_if_rows(spark.range(0), path)
-    assert spark.read.parquet(path).count() == 0
-
-
 def test_ledger_table_keeps_its_bucket_count(spark, out_dir):
     from recoverykit.plans.ingest import LEDGER_STORED, CurrentLedgerTable
     batch = spark.range(20).select(*[
