@@ -12,12 +12,12 @@ from recoverykit.functions.parsing import (
     DATE_FORMATS, concat_label, date_is_valid, is_missing, money_is_valid, parse_date, parse_money,
 )
 from recoverykit.operators.columns import non_null_counts
-from recoverykit.operators.dedupe import first_per_key
 from recoverykit.plans.erp import conform_items, first_items, unparseable_items
 from recoverykit.plans.ledger import current_ledger_typed, typed_ledger
 from recoverykit.plans.params import DEFAULT_PARAMS
 from recoverykit.session import scratch_path
-from recoverykit.sinks.datasets import path_exists, write_dataset
+from recoverykit.sinks.datasets import write_dataset
+from recoverykit.sinks.keyed_table import KeyedTable
 from recoverykit.sources.tables import Sources, register_snapshot, table_path
 
 EXTRACT_COLUMNS = ["writeoff_id", "type_code", "state_code", "cause", "destination", "reserved_on",
@@ -178,46 +178,8 @@ LEDGER_STORED = ["writeoff_id", "src_row", "case_no", "doc_type", "erp_ref", "le
                  "cost_total", "received_on"]
 
 
-class CurrentLedgerTable:
-    """A current-row-per-write-off table kept at ``path`` and merged batch by batch.
+class CurrentLedgerTable(KeyedTable):
+    """The current ledger row of every write-off, the one with the smallest ``src_row``."""
 
-    The table is partitioned into hash buckets of ``writeoff_id``.  A merge
-    reads only the buckets the batch touches, keeps the smallest ``src_row``
-    per write-off over old and new rows, and overwrites just those buckets
-    (dynamic partition overwrite), so the table is updated in place by key.
-    Merging the same batch twice leaves the table unchanged.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("writeoff_id"), F.lit(self.buckets)).cast("int")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*LEDGER_STORED)
-
-    def merge(self, batch: DataFrame) -> None:
-        stored, layout = path_exists(self.spark, self.path), f"{self.path}/_layout"
-        described = stored and path_exists(self.spark, layout)
-        if described:  # a table keeps the bucket count that it was made with
-            self.buckets = self.spark.read.parquet(layout).first().buckets
-        incoming = first_per_key(batch.select(*LEDGER_STORED), ["writeoff_id"], ["src_row"]) \
-            .withColumn("bucket", self._bucket())
-        if stored:
-            touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-            existing = (self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched))
-                        .select(*LEDGER_STORED, "bucket"))
-            incoming = existing.unionByName(incoming)
-        merged = first_per_key(incoming, ["writeoff_id"], ["src_row"]).select(*LEDGER_STORED, "bucket")
-        # Stage the merged buckets in the shared folder first, so the overwrite
-        # reads stored files rather than the table it is replacing.
-        staged = scratch_path(self.spark, "ledger_merge")
-        merged.write.mode("overwrite").parquet(staged)
-        (self.spark.read.parquet(staged).repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(staged)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-        if not described:
-            write_dataset(self.spark.range(1).select(F.lit(self.buckets).alias("buckets")), layout)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1, bucket_rows: int = 2_000_000):
+        super().__init__(spark, path, "writeoff_id", ["src_row"], LEDGER_STORED, buckets, bucket_rows)

@@ -186,3 +186,28 @@ def test_ledger_table_keeps_its_bucket_count(spark, out_dir):
     again = CurrentLedgerTable(spark, f"{out_dir}/ledger", buckets=7)
     again.merge(batch)
     assert again.read().count() == 20
+
+
+def test_buckets_split_as_the_table_grows(spark, out_dir):
+    rows = spark.range(3_000).select(*[
+        (F.col("id") if c == "src_row" else (F.col("id") % 2_000).cast("string")).alias(c) for c in ingest.LEDGER_STORED])
+    table, counts = CurrentLedgerTable(spark, f"{out_dir}/grown", bucket_rows=150), []
+    for low, high in ((2_000, 2_100), (0, 300), (300, 320), (320, 1_900), (1_500, 3_000), (1_500, 3_000)):
+        table.merge(rows.where(F.col("src_row").between(low, high - 1)))
+        counts.append(len(table.bucket_sizes()))
+        assert max(table.bucket_sizes().values()) < 3 * 150
+    assert counts == sorted(counts) and counts[0] == 1 and counts[-1] >= 13
+    single = CurrentLedgerTable(spark, f"{out_dir}/single")
+    single.merge(rows)
+    assert _same(table.read(), single.read()) and table.read().count() == 2_000
+
+
+def test_a_merge_without_rows_changes_nothing(spark, out_dir):
+    rows = spark.range(5).select(*[
+        (F.col("id") if c == "src_row" else F.lit(None).cast("string")).alias(c) for c in ingest.LEDGER_STORED])
+    table = CurrentLedgerTable(spark, out_dir)
+    with pytest.raises(ValueError):
+        table.read()
+    table.merge(rows)
+    table.merge(rows.limit(0))
+    assert [r.src_row for r in table.read().collect()] == [0]  # a missing write-off is a key as well
