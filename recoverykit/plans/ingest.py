@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recoverykit.functions.parsing import (
     DATE_FORMATS, concat_label, date_is_valid, is_missing, money_is_valid, parse_date, parse_money,
 )
-from recoverykit.operators.columns import non_null_counts
+from recoverykit.operators.columns import drop_empty_columns, non_null_counts
 from recoverykit.plans.erp import conform_items, first_items, unparseable_items
 from recoverykit.plans.ledger import current_ledger_typed, typed_ledger
 from recoverykit.plans.params import DEFAULT_PARAMS
@@ -79,19 +79,26 @@ def reread_quarantine(held: DataFrame, formats: Sequence[str] = EXPORT_DATE_FORM
 
 def release_quarantine(spark: SparkSession, folder: str,
                        formats: Sequence[str] = EXPORT_DATE_FORMATS) -> DataFrame:
-    """Adds quarantined rows that parse with ``formats`` to a landed extract's typed table.
+    """Moves quarantined rows that parse with ``formats`` to a landed extract's typed table.
 
-    Released rows are one load of the typed table, which every run replaces
-    from the quarantine as landed, so no run adds a row twice.  Rows that still
-    fail are written as stored, with the reason, to ``writeoffs_unreadable``.
-    Returns the quarantined rows with ``failing`` and ``released``.
+    Each run starts from the rows set aside at landing and replaces both the
+    typed table's load of released rows and the quarantine, so no row is in
+    both and no run adds a row twice.  Returns the rows set aside with
+    ``failing`` and ``released``.
     """
-    rows = reread_quarantine(spark.read.parquet(f"{folder}/writeoffs_quarantine"), formats)
+    rows = reread_quarantine(spark.read.parquet(f"{folder}/writeoffs_set_aside"), formats)
     write_dataset(type_extract(rows.where("released"), formats), f"{folder}/writeoffs/load=released")
-    write_dataset(rows.where("NOT released").drop("released"), f"{folder}/writeoffs_unreadable")
+    write_quarantine(rows, folder)
     return rows
 
 
+def write_quarantine(rows: DataFrame, folder: str) -> str:
+    """Writes the rows that still fail as stored, with the reason, without columns that none of them fills."""
+    failing = rows.where("NOT released").drop("released")
+    return write_dataset(drop_empty_columns(failing, keep=["writeoff_id", "upc", *(c for c, _ in CHECKED), "failing"]),
+                         f"{folder}/writeoffs_quarantine")
+
+
 def release_quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined write-off lines read again with more date formats: what parses now, what fails and why."""
     cutoff, out_root = DEFAULT_PARAMS.cutoff, scratch_path(spark, "release")
@@ -111,11 +118,12 @@ def land_extract(spark: SparkSession, tables_dir: str, out_root: str, cutoff: dt
     """
     lines = Sources(spark, tables_dir).writeoff_lines
     folder = f"{out_root.rstrip('/')}/cutoff={cutoff.isoformat()}"
-    typed, quarantine = split_extract(lines)
+    typed, set_aside = split_extract(lines)
+    stored = spark.read.schema(set_aside.schema).parquet(write_dataset(set_aside, f"{folder}/writeoffs_set_aside"))
     paths = {
         "writeoffs": write_dataset(typed.withColumn("load", F.lit("extract")), f"{folder}/writeoffs",
                                    partition_by=("load",)),
-        "quarantine": write_dataset(quarantine, f"{folder}/writeoffs_quarantine"),
+        "quarantine": write_quarantine(reread_quarantine(stored, DATE_FORMATS), folder),
         "empty_columns": write_dataset(
             non_null_counts(lines).where("non_null = 0"), f"{folder}/writeoffs_empty_columns"),
     }

@@ -211,3 +211,23 @@ def test_a_merge_without_rows_changes_nothing(spark, out_dir):
     table.merge(rows)
     table.merge(rows.limit(0))
     assert [r.src_row for r in table.read().collect()] == [0]  # a missing write-off is a key as well
+
+
+def test_released_rows_leave_the_quarantine(spark, odd, out_dir):
+    cutoff = dt.date(2022, 11, 4)
+    paths, folder = land_extract(spark, odd, out_dir, cutoff), f"{out_dir}/cutoff=2022-11-04"
+    lines = Sources(spark, odd).writeoff_lines.count()
+
+    def sizes():
+        return spark.read.parquet(paths["writeoffs"]).count(), spark.read.parquet(paths["quarantine"]).count()
+
+    landed = sizes()
+    released = ingest.release_quarantine(spark, folder).where("released").count()
+    assert released > 0 and sizes() == (landed[0] + released, landed[1] - released) and sum(sizes()) == lines
+    ingest.release_quarantine(spark, folder)
+    assert sizes() == (landed[0] + released, landed[1] - released)
+    held = spark.read.parquet(paths["quarantine"])
+    assert held.where("failing IS NULL").isEmpty() and "legacy_code" not in held.columns
+    # Landing again starts over.
+    land_extract(spark, odd, out_dir, cutoff)
+    assert sizes() == landed
