@@ -1,4 +1,5 @@
-"""Follow-up on money not yet recovered: claims to reopen, references to correct, progress over time."""
+"""Follow-up on money not yet recovered: claims to reopen, references to correct, postings to share
+out or to propose, and progress over time."""
 
 from __future__ import annotations
 
@@ -6,9 +7,10 @@ import calendar
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recoverykit.functions import rules
 from recoverykit.functions.parsing import TOTAL_TYPE, normalize_reference, parse_date, parse_money, total
 from recoverykit.operators.dedupe import first_per_key
 from recoverykit.operators.skew import splittable_join
@@ -17,7 +19,7 @@ from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.erp import ORDER, all_items
 from recoverykit.plans.ledger import current_ledger_rows
 from recoverykit.plans.params import DEFAULT_PARAMS, CutoffParams
-from recoverykit.plans.reconcile import recovery_lookup
+from recoverykit.plans.reconcile import matched_groups, recovery_lookup
 from recoverykit.sources.tables import Sources
 
 
@@ -105,3 +107,84 @@ def progress_by_cutoff(src: Sources, cutoffs: Sequence[dt.date],
 def recovery_by_past_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each carrier's recovery at every month-end of the period and at the cut-off."""
     return progress_by_cutoff(Sources(spark, tables_dir), month_end_cutoffs())
+
+
+def share_postings(writeoffs: DataFrame) -> DataFrame:
+    """Adds ``recovered`` and ``open_cost``: each posting's amount spent on its write-offs, oldest first.
+
+    ``writeoffs`` has ``writeoff_id, erp_ref, reserved_on, cost, amount``.  What
+    older write-offs of a reference took is first summed per day, so that the
+    rows of one reference are put in order a day at a time.
+    """
+    wanted = F.when(F.col("erp_ref").isNotNull() & (F.col("cost") > 0), F.col("cost")).otherwise(0).cast(TOTAL_TYPE)
+    claims = writeoffs.withColumn("wanted", wanted)
+    days = claims.where("wanted > 0").groupBy("erp_ref", "reserved_on").agg(total("wanted").alias("day"))
+    by_day = Window.partitionBy("erp_ref").orderBy("reserved_on")
+    days = days.select("erp_ref", "reserved_on", (F.sum("day").over(by_day) - F.col("day")).alias("older"))
+    within_day = Window.partitionBy("erp_ref", "reserved_on").orderBy("writeoff_id")
+    paying = claims.where("wanted > 0").join(days, ["erp_ref", "reserved_on"])
+    left = F.greatest("amount", F.lit(0)) - F.col("older") - (F.sum("wanted").over(within_day) - F.col("wanted"))
+    paid = paying.withColumn("recovered", F.greatest(F.least("wanted", left), F.lit(0)).cast(TOTAL_TYPE))
+    columns = [*writeoffs.columns, "recovered"]
+    rest = claims.where("wanted <= 0").withColumn("recovered", F.lit(0).cast(TOTAL_TYPE))
+    return (paid.select(*columns).unionByName(rest.select(*columns))
+            .withColumn("open_cost", (F.col("cost") - F.col("recovered")).cast(TOTAL_TYPE)))
+
+
+def recovered_per_writeoff(spark: SparkSession, tables_dir: str, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+    """How much of each write-off's cost came back, when postings are shared by several write-offs."""
+    groups = matched_groups(Sources(spark, tables_dir), params, ("reserved_on",)).where(F.col("match") != rules.LEDGER_ONLY)
+    writeoffs = groups.groupBy("writeoff_id").agg(
+        F.max("erp_ref").alias("erp_ref"), F.min("reserved_on").alias("reserved_on"), total("cost").alias("cost"),
+        F.max("amount").alias("amount"))
+    return share_postings(writeoffs)
+
+
+# A claim is compared with items in its own and the neighbouring cells of a grid of amounts and dates.
+_AMOUNT_STEP, _DAY_STEP = 0.02, 32
+
+
+def propose_postings(claims: DataFrame, items: DataFrame, tolerance: float = 0.01, days_before: int = 30,
+                     days_after: int = 60) -> DataFrame:
+    """Pairs of claims and items of one carrier with a close amount and date, the closest amount first.
+
+    ``claims`` has ``writeoff_id, carrier, cost, reserved_on``, ``items`` has
+    ``carrier, src_file, src_row, amount, posted_on``.  The amount may differ by
+    ``tolerance`` of the cost.  ``choice`` numbers a claim's items.
+    """
+    def amount_cell(amount):
+        return F.floor(F.log(amount.cast("double")) / _AMOUNT_STEP)
+
+    def day_cell(day):
+        return F.floor(F.datediff(day, F.lit(dt.date(1970, 1, 1))) / _DAY_STEP)
+
+    cost, reserved = F.col("cost").cast("double"), F.col("reserved_on")
+    # Cells reach a little further than the tolerance, as logarithms are rounded.
+    claimed = (claims.where("cost > 0")
+               .withColumn("amount_cell", F.explode(F.sequence(amount_cell(cost * (1 - tolerance - 1e-6)),
+                                                               amount_cell(cost * (1 + tolerance + 1e-6)))))
+               .withColumn("day_cell", F.explode(F.sequence(day_cell(F.date_sub(reserved, days_before)),
+                                                            day_cell(F.date_add(reserved, days_after))))))
+    offered = items.where("amount > 0 AND posted_on IS NOT NULL").select(
+        "*", amount_cell(F.col("amount")).alias("amount_cell"), day_cell(F.col("posted_on")).alias("day_cell"))
+    gap = F.col("amount") - F.col("cost")
+    near = (F.abs(gap) <= F.col("cost") * F.lit(str(tolerance)).cast("decimal(10,6)")) & F.col("posted_on").between(
+        F.date_sub("reserved_on", days_before), F.date_add("reserved_on", days_after))
+    pairs = claimed.join(offered, ["carrier", "amount_cell", "day_cell"]).where(near).withColumn("gap", gap.cast(TOTAL_TYPE))
+    order = Window.partitionBy("writeoff_id", "carrier").orderBy(F.abs("gap"), "posted_on", "src_file", "src_row")
+    return pairs.select("writeoff_id", "carrier", "src_file", "src_row", "cost", "amount", "gap", "reserved_on", "posted_on",
+                        F.row_number().over(order).cast("long").alias("choice"))
+
+
+def suggest_postings(spark: SparkSession, tables_dir: str, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+    """For write-offs not found in the ERP, items that no ledger row points to and that may be their posting."""
+    src = Sources(spark, tables_dir)
+    claims = (matched_groups(src, params, ("reserved_on", "carrier"))
+              .where((F.col("match") != rules.LEDGER_ONLY) & (F.col("found") == rules.NOT_FOUND) & F.col("carrier").isNotNull())
+              .groupBy("writeoff_id", "carrier").agg(total("cost").alias("cost"), F.min("reserved_on").alias("reserved_on")))
+    items = all_items(src, [*ORDER, "erp_ref", "amount", "posted_on", "erp_carrier"]).select(
+        *ORDER, normalize_reference("erp_ref").alias("ref"), parse_money("amount").alias("amount"),
+        parse_date("posted_on").alias("posted_on"), rules.carrier_of("erp_carrier").alias("carrier"))
+    claimed = src.recovery_ledger.select(normalize_reference("erp_ref").alias("ref")).where("ref IS NOT NULL").distinct()
+    free = splittable_join(items.where("carrier IS NOT NULL AND amount > 0"), claimed, "ref", "left_anti").drop("ref")
+    return propose_postings(claims, free)

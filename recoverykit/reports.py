@@ -40,6 +40,7 @@ REPORT_NAMES = (
     "stream_erp_items_first", "stream_keyed_amount_by_day", "stream_posting_lookup",
     "recovery_rate_by_carrier", "unrecovered_aging", "closed_but_unposted", "repairable_references",
     "recovery_by_past_cutoff", "release_quarantined_lines",
+    "recovered_per_writeoff", "suggest_postings",
 )
 
 

@@ -89,6 +89,10 @@ class Version:
             if measured.get(f"rows_{i}"):
                 self._note(name, f"{path}/set_name={name}", rows.columns, measured[f"rows_{i}"], measured[f"cost_{i}"])
 
+    def keep(self, listed) -> None:
+        """Takes over a dataset of an earlier publication as it is, by its row in the list."""
+        self.written[listed.dataset] = Written(listed.dataset, listed.path, tuple(listed.columns), listed.rows, listed.cost)
+
     def publish(self) -> None:
         """Makes all datasets written so far what readers find."""
         number = 0
