@@ -82,6 +82,34 @@ def test_quality_on_held_out_labels(spark, prose):
     assert np.mean([(r.p < 0.5) == (r.doc_id % 4 == 0) for r in found]) > 0.97
 
 
+def test_sums_over_all_unlabelled_documents_equal_those_in_memory(spark):
+    rng = np.random.default_rng(0)
+    views = {"content": rng.normal(size=(500, 5)).astype(np.float16), "metadata": rng.normal(size=(500, 3)).astype(np.float16)}
+    weights = {v: rng.normal(size=x.shape[1]) for v, x in views.items()}
+    table = spark.createDataFrame([tuple(views[v][i].tobytes() for v in quality.VIEWS) for i in range(500)],
+                                  "content binary, metadata binary").repartition(40)
+    found = quality._sum_on_spark(table, weights, 0.8)
+    whole = quality.label_for_other({v: x.astype(np.float32) for v, x in views.items()}, weights, 0.8)
+    assert all(np.allclose(found[k], whole[k]) and whole[k][0] > 0 for k in whole)
+
+
+def test_unlabelled_documents_teach_the_other_view():
+    # Made-up views: the metadata tells the label; the content does so by a second sign that no labelled document has.
+    rng = np.random.default_rng(1)
+    truth = rng.integers(0, 2, 4_000)
+    side = 2.0 * truth - 1
+    metadata = np.stack([np.ones(4_000), 4 * side], axis=1)
+    content = np.stack([np.ones(4_000), np.zeros(4_000), side], axis=1)
+    labelled = slice(0, 80)
+    content[labelled, 2], content[labelled, 1] = 0, side[labelled]
+    sums = lambda weights: quality.label_for_other({"content": content[80:], "metadata": metadata[80:]}, weights, 0.9)
+    model = quality.co_train(content[labelled], metadata[labelled], truth[labelled].astype(float), sums)
+    assert model.content[2] > 0.5
+    none = {k: np.zeros_like(v) for k, v in sums({"content": np.zeros(3), "metadata": np.zeros(2)}).items()}
+    alone = quality.co_train(content[labelled], metadata[labelled], truth[labelled].astype(float), lambda weights: none)
+    assert abs(alone.content[2]) < 1e-9
+
+
 def test_quality_of_odd_rows(spark, odd_docs):
     no_labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
     assert quality.fit_quality(odd_docs, no_labels) is None
