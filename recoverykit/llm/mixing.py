@@ -12,9 +12,10 @@ the others keep their proportions.  The schedule is worked out from the weights
 and the row count of each source, one slot a block, and placing the documents
 is a join with it.  Every document appears once.
 
-Only the largest sources take part in this schedule by name.  All others share
-the slots of one group, where their blocks are ordered by deadline; this is
-done on Spark, as there may be any number of such sources.
+The driver holds the schedule, so it has a bounded number of slots: blocks of a
+table with more rows are larger.  It names tens of thousands of sources.  Should
+there be more, the smallest share the slots of one group, where their blocks
+are ordered by deadline on Spark; any number of sources may be in it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recoverykit.llm.ranges import borders_below
+
 REST = ""  # the pooled group of all sources without a target of their own
 BROADCAST_BLOCKS = 1 << 23  # 64 MB of slots
 
@@ -66,7 +69,7 @@ def earliest_deadline_order(blocks: Mapping[str, int], weights: Mapping[str, flo
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.5,
                 source_column: str = "source", block_rows: int = 32, round_slots: int = 1000,
-                max_sources: int = 64, rows_per_bucket: int = 20_000) -> DataFrame:
+                max_sources: int = 50_000, rows_per_bucket: int = 20_000, max_slots: int = 1 << 24) -> DataFrame:
     """``docs`` plus ``mix_group``, ``mix_block`` (its slot in the schedule) and ``mix_position``.
 
     ``weights`` names target weights by source.  Without it, every source
@@ -77,7 +80,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     sources share its slots by row count to the power of ``smoothing``.
     ``mix_position`` orders the rows; a source's own documents come in random
     but repeatable order.  The schedule is stored in rows of ``round_slots``
-    slots of a source.  Columns of these names in the input are replaced.
+    slots of a source.  A block holds ``block_rows`` rows, or more if the table
+    would need more than ``max_slots`` blocks.  Columns of these names in the
+    input are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_group", "mix_block", "mix_position")
@@ -85,27 +90,28 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     key = F.coalesce(F.concat(F.lit("="), source), F.lit(""))  # tells null from an empty name
     per_source = docs.groupBy(key.alias("__source")).count()
     name = F.when(F.col("__source") != "", F.substring("__source", 2, 1 << 30))
+    block_rows = max(block_rows, -(-(per_source.agg(F.sum("count")).first()[0] or 0) // max_slots))
     if weights is None:
         named = [r.source for r in per_source.select(name.alias("source"), "count").where(F.col("source").isNotNull())
                  .orderBy(F.desc("count"), "source").limit(max_sources).collect()]
     else:
         named = sorted(weights)
-    group = lambda of: F.when(of.isin(named), of).otherwise(F.lit(REST))
+    is_named = F.broadcast(spark.createDataFrame([(f"={s}", s) for s in named], "__source string, mix_group string"))
     blocks, weight = F.ceil(F.col("count") / block_rows), F.pow("count", F.lit(float(smoothing)))
-    per_source = per_source.select("__source", "count", group(name).alias("mix_group"), blocks.alias("__blocks"),
-                                   weight.alias("__weight"))
-    keyed = (docs.withColumn("mix_group", group(source)).withColumn("__source", key)
+    per_source = per_source.join(is_named, "__source", "left").select(
+        "__source", "count", F.coalesce("mix_group", F.lit(REST)).alias("mix_group"), blocks.alias("__blocks"), weight.alias("__weight"))
+    keyed = (docs.withColumn("__source", key)
              .withColumn("__order", F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))))
 
     # At most one row a named source and one for the rest.  Sources with a part-filled block need more blocks for their weight.
     filled = F.col("count") / (F.col("__blocks") * block_rows)
     groups = {r.mix_group: r for r in per_source.groupBy("mix_group").agg(
-        F.sum("__blocks").alias("blocks"), F.max("count").alias("largest"), F.sum("__weight").alias("weight"),
-        F.sum(F.col("__weight") / filled).alias("pooled_weight")).collect()}
+        F.sum("__blocks").alias("blocks"), F.max("count").alias("largest"),
+        F.sum(F.col("__weight") / filled).alias("weight")).collect()}
     if not groups:
-        return (keyed.withColumn("mix_block", F.lit(0).cast("long")).withColumn("mix_position", F.lit(0).cast("long"))
+        return (keyed.withColumn("mix_group", F.lit(REST)).withColumn("mix_block", F.lit(0).cast("long")).withColumn("mix_position", F.lit(0).cast("long"))
                 .drop("__order", "__source"))
-    wanted = ({s: r.pooled_weight if s == REST else r.weight for s, r in groups.items()} if weights is None
+    wanted = ({s: r.weight for s, r in groups.items()} if weights is None
               else {s: weights.get(s, min(weights.values(), default=1)) for s in groups})
     taken: dict[str, array] = {s: array("q") for s in groups}
     for slot, owner in enumerate(earliest_deadline_order({s: r.blocks for s, r in groups.items()}, wanted)):
@@ -115,11 +121,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
          for owner, slots in taken.items() for i in range(0, len(slots), round_slots)],
         "mix_group string, __round long, __slots array<bigint>")
     schedule = stored.where(F.col("mix_group") != REST).select(
-        F.concat(F.lit("="), "mix_group").alias("__source"), "__round", "__slots")
+        F.concat(F.lit("="), "mix_group").alias("__source"), "__round", "__slots", "mix_group")
     if REST in groups:
         schedule = schedule.unionByName(_pool_schedule(
             per_source.where(F.col("mix_group") == REST), stored.where(F.col("mix_group") == REST), groups[REST].blocks,
-            round_slots, rows_per_bucket))
+            round_slots, rows_per_bucket).withColumn("mix_group", F.lit(REST)))
     if sum(map(len, taken.values())) <= BROADCAST_BLOCKS:
         schedule = F.broadcast(schedule)
 
@@ -150,8 +156,7 @@ def _pool_schedule(sources: DataFrame, slots: DataFrame, blocks: int, round_slot
     # Ranges of deadlines are numbered apart, so no task holds the whole pool.
     ranges = min(10_000, -(-blocks // rows_per_bucket))
     cuts = due.agg(F.percentile_approx("__due", [i / ranges for i in range(1, ranges)] or [0.5], 100_000)).first()[0]
-    at = F.size(F.filter(F.lit(sorted(set(cuts))), lambda c: c < F.col("__due")))
-    due = due.withColumn("__range", at)
+    due = due.withColumn("__range", borders_below(F.col("__due"), sorted(set(cuts))))
     sizes = {r["__range"]: r["count"] for r in due.groupBy("__range").count().collect()}
     before = [0, *accumulate(sizes.get(r, 0) for r in range(max(sizes)))]
     offset = F.element_at(F.lit(before), F.col("__range") + 1)

@@ -62,7 +62,18 @@ def assign_shards(df: DataFrame, keys: Sequence[str], shards: Sequence[str],
     return placed.withColumn(column, F.col(owner)).drop(slot, owner)
 
 
-def write_shards(placed: DataFrame, path: str, files_per_shard: int = 8, column: str = "shard") -> None:
-    """Writes placed rows as Parquet, a folder per shard with ``files_per_shard`` files."""
-    part = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in placed.columns)), F.lit(files_per_shard))
-    placed.repartition(F.col(column), part).write.partitionBy(column).parquet(path)
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 250_000, column: str = "shard") -> None:
+    """Writes placed rows as Parquet, a folder per shard with as many files as its rows need.
+
+    A row's file follows from its hash, so one task writes about
+    ``rows_per_file`` rows also where one key has very many.  Rows without a
+    shard get a folder of their own; an empty table leaves no shards.
+    """
+    taken = set(placed.columns)
+    files, part = (next(name for i in range(len(taken) + 1) if (name := f"{stem}_{i}") not in taken) for stem in ("files", "part"))
+    sizes = placed.groupBy(F.col(f"`{column}`").alias(part)).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias(files))
+    tasks = int(sizes.agg(F.sum(files)).first()[0] or 1)
+    row = F.xxhash64(*(F.col(f"`{c}`") for c in placed.columns))
+    sized = placed.join(F.broadcast(sizes), F.col(f"`{column}`").eqNullSafe(F.col(part)), "left")
+    numbered = sized.withColumn(part, F.pmod(row, F.col(files))).drop(files)
+    numbered.repartition(tasks, F.col(f"`{column}`"), F.col(part)).drop(part).write.partitionBy(column).parquet(path)

@@ -8,11 +8,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recoverykit.llm import chat_windows, mixing, queries, sharding, warc
+from recoverykit.llm.ranges import borders_below
 
 
 @given(st.text(alphabet="<|\\>im_start end\n", max_size=30))
@@ -91,6 +92,29 @@ def test_rows_are_placed_by_key(spark, odd_docs):
     assert sharding.assign_shards(odd_docs.limit(0), ["doc_id"], ["a"], size=101).count() == 0
 
 
+def test_a_shard_has_as_many_files_as_its_rows_need(spark, odd_docs, out_dir):
+    rows = spark.range(3_000).select("id", F.when(F.col("id") % 3 > 0, "hot").otherwise("s").alias("shard"), F.lit(1).alias("files_0"))
+    sharding.write_shards(rows, f"{out_dir}/a", rows_per_file=250)
+    stored = spark.read.parquet(f"{out_dir}/a")
+    files = {(r.shard, r.n) for r in stored.select("shard", F.input_file_name().alias("f")).groupBy("shard").agg(
+        F.count_distinct("f").alias("n")).collect()}
+    assert files <= {("hot", n) for n in range(5, 9)} | {("s", n) for n in range(2, 5)} and len(files) == 2
+    assert stored.select(rows.columns).exceptAll(rows).isEmpty() and stored.count() == 3_000
+    placed = sharding.assign_shards(odd_docs, ["doc_id"], ["a", "b"], size=101)
+    sharding.write_shards(placed, f"{out_dir}/b")
+    assert spark.read.schema(placed.schema).parquet(f"{out_dir}/b").exceptAll(placed).isEmpty()
+    sharding.write_shards(placed.limit(0), f"{out_dir}/c")
+    assert spark.read.schema(placed.schema).parquet(f"{out_dir}/c").count() == 0
+
+
+def test_the_shard_of_a_row_follows_from_its_key(spark):
+    names = ["a", "b", "c"]
+    table = sharding.claim_slots(names, 101)
+    placed = sharding.assign_shards(spark.range(400), ["id"], names, size=101)
+    found = placed.select(F.pmod(F.xxhash64("id"), F.lit(101)).alias("slot"), "shard").collect()
+    assert all(r.shard == names[table[r.slot]] for r in found)
+
+
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=7))
 def test_no_source_is_a_block_off_its_share(shares):
     shares = {f"s{i}": n for i, n in enumerate(shares)}
@@ -151,6 +175,36 @@ def test_small_sources_beyond_the_named_ones_hold_their_shares(spark):
     assert all(abs(first[f"s{k}"] - 3000 * 8 / 440) <= 8 for k in range(40))
 
 
+def test_a_hundred_sources_hold_their_shares(spark):
+    # Source k has about 16 * (k + 1) rows; weights are the roots of the row counts.
+    docs = spark.range(80_800).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.floor(
+        (F.sqrt(F.lit(1.0) + F.col("id") / 2) - 1) / 2)).alias("source"))
+    sizes = {r.source: r["count"] for r in docs.groupBy("source").count().collect()}
+    assert len(sizes) == 100
+    taken = {r.mix_block: r.source for r in mixing.mix_sources(docs, block_rows=4).select("mix_block", "source").distinct().collect()}
+    assert sorted(taken) == list(range(len(taken)))
+    weights = {s: n ** 0.5 / (n / (4 * -(-n // 4))) for s, n in sizes.items()}
+    total, placed = sum(weights.values()), Counter()
+    until = min(-(-n // 4) / weights[s] for s, n in sizes.items()) * total  # no source has run out before
+    for slot in range(int(until)):
+        placed[taken[slot]] += 1
+        assert all(abs(placed[s] - (slot + 1) * w / total) < 1 + 1e-6 for s, w in weights.items())
+    assert until > 150
+
+
+def test_blocks_grow_where_slots_are_few(spark):
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), (F.col("id") % 7).cast("string").alias("source"))
+    rows = mixing.mix_sources(docs, max_slots=50).collect()
+    assert len({r.mix_position for r in rows}) == 5_000 and len({r.mix_block for r in rows}) <= 50 + 7
+
+
+@settings(max_examples=20, deadline=None)
+@given(borders=st.lists(st.integers(0, 60), max_size=30).map(sorted))
+def test_ranges_of_borders(spark, borders):
+    found = spark.range(62).select("id", borders_below(F.col("id"), borders).alias("n")).collect()
+    assert all(r.n == sum(b < r.id for b in borders) for r in found)
+
+
 @pytest.mark.parametrize("query", [queries.mixed_documents, queries.document_shards])
 def test_layout_queries_return_whole_documents(spark, sf0001, query):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
