@@ -41,19 +41,6 @@ def key_counts(df: DataFrame, keys: Sequence[str], name: str = "copies") -> Data
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def with_key_counts(df: DataFrame, keys: Sequence[str], name: str = "copies",
-                    null_safe: bool = True) -> DataFrame:
-    """Attaches to every row the number of rows sharing its key.
-
-    Counting is an aggregate (partial, then final) joined back on the key,
-    so a hot key is counted by many tasks; the join back is split by
-    adaptive skew handling when one key dominates.
-    """
-    counts = key_counts(df, keys, name)
-    cond = [df[k].eqNullSafe(counts[k]) if null_safe else df[k] == counts[k] for k in keys]
-    return df.join(counts, cond, "inner").select(df["*"], counts[name])
-
-
 BLOCK_BITS = 18
 
 

@@ -1,13 +1,11 @@
-"""Month matrices: cells with margins, labelled axes and wide rendering."""
+"""Month matrices: cells with margins."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoverykit.functions.parsing import TOTAL_TYPE, millions
+from recoverykit.functions.parsing import TOTAL_TYPE
 
 TOTAL = "Total"
 
@@ -25,34 +23,3 @@ def cells_with_margins(df: DataFrame, row: str, col: str, value: str,
         F.when(F.col("__gr") == 1, F.lit(total_label)).otherwise(F.col(row)).alias(row),
         F.when(F.col("__gc") == 1, F.lit(total_label)).otherwise(F.col(col)).alias(col),
         value)
-
-
-def label_with_total(df: DataFrame, label: str, value: str, out: str, sep: str = " $",
-                     total_label: str = TOTAL) -> DataFrame:
-    """Rewrites each label as label + its group's total in millions ('Feb $579M').
-
-    The group total is the sum of ``value`` over rows sharing the label,
-    excluding margin rows already labelled ``total_label``.
-    """
-    w = Window.partitionBy(label)
-    group_total = F.sum(F.when(F.col(label) != total_label, F.col(value))).over(w)
-    return df.withColumn(out, F.when(F.col(label) == total_label, F.lit(total_label))
-                         .otherwise(F.concat(F.col(label), F.lit(sep), millions(group_total),
-                                             F.lit("M"))))
-
-
-def pivot_wide(df: DataFrame, row: str, col: str, value: str, columns: Sequence[str],
-               rows: Sequence[str] | None = None) -> DataFrame:
-    """Renders long cells as a wide matrix with the given column order.
-
-    Explicit column values keep the plan free of a distinct-values pass;
-    ``rows`` (when given) fixes the row order through a position column.
-    """
-    wide = df.groupBy(row).pivot(col, list(columns)).agg(F.first(value))
-    if rows is None:
-        return wide
-    position = F.lit(len(rows))
-    for i, r in reversed(list(enumerate(rows))):
-        position = F.when(F.col(row) == r, F.lit(i)).otherwise(position)
-    return (wide.where(F.col(row).isin(*rows)).withColumn("__pos", position)
-            .orderBy("__pos").drop("__pos"))

@@ -125,7 +125,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int = 1_000) -> DataFrame:
     """A source table as a stream of its Parquet files, schema taken from the files.
 
     A table landed as a folder streams every file in it; a table landed as a

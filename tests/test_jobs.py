@@ -18,6 +18,7 @@ from recoverykit.plans.ingest import CurrentLedgerTable, land_erp_items, land_ex
 from recoverykit.sinks.publication import Version, published, read_published
 from recoverykit.sources.tables import Sources, table_path
 from recoverykit.streaming import jobs as streams
+from recoverykit.streaming.keyed import last_snapshot, latest_per_key, run_to_end, start_change_log
 
 
 def _same(a, b) -> bool:
@@ -231,3 +232,29 @@ def test_released_rows_leave_the_quarantine(spark, odd, out_dir):
     # Landing again starts over.
     land_extract(spark, odd, out_dir, cutoff)
     assert sizes() == landed
+
+
+def test_stream_takes_files_that_arrive_between_runs(spark, odd, out_dir):
+    lines = Sources(spark, odd).writeoff_lines.repartition(3).cache()
+    tables, paths = f"{out_dir}/tables", streams.StreamPaths(f"{out_dir}/stream")
+    early = F.xxhash64("writeoff_id", "upc") % 3 == 0
+    for arrived in (early, ~F.coalesce(early, F.lit(False))):
+        lines.where(arrived).write.mode("append").parquet(table_path(tables, "writeoff_lines"))
+        streams.run_extract_stream(spark, tables, paths)
+    typed, quarantine = split_extract(lines)
+    assert not quarantine.isEmpty()
+    assert _same(spark.read.parquet(paths.out("writeoffs")), typed)
+    assert _same(spark.read.parquet(paths.out("quarantine")), quarantine)
+    lines.unpersist()
+
+
+def test_change_log_with_snapshots_gives_the_latest_values(spark, out_dir):
+    folder, changes = f"{out_dir}/in", f"{out_dir}/log"
+    for i in range(5):
+        spark.range(i, i + 3).select((F.col("id") % 4).alias("k"), F.lit(i).alias("v")).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema("k long, v int").parquet(folder)
+        run_to_end(start_change_log(stream.groupBy("k").agg(F.max("v").alias("v")), changes, f"{out_dir}/checkpoint", ["k"],
+                                    snapshot_every=2))
+    assert last_snapshot(spark, changes) >= 3
+    expected = {r.k: r.v for r in spark.read.parquet(folder).groupBy("k").agg(F.max("v").alias("v")).collect()}
+    assert {r.k: r.v for r in latest_per_key(spark, changes, ["k"]).collect()} == expected

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -59,6 +61,10 @@ def test_recovery_clusters_match_union_find(spark, tables):
     assert got == expected
 
 
+def _money(text) -> Decimal | None:
+    return Decimal(text) if isinstance(text, str) and re.fullmatch(r"-?\d+(\.\d{0,2})?", text) else None
+
+
 def test_settlement_groups_match_union_find(spark, tables):
     cols = ["src_file", "src_row", "erp_ref", "clearing_doc", "amount"]
     items = [(f, int(r), ref, cd, amt) for name in ("receivable_items", "payable_items")
@@ -73,12 +79,12 @@ def test_settlement_groups_match_union_find(spark, tables):
     groups = defaultdict(list)
     for f, r, _, _, _ in items:
         groups[uf.find(("i", f, r))].append((f, r))
-    expected = {}
+    amounts, expected = {(f, r): _money(amount) for f, r, _, _, amount in items}, {}
     for members in groups.values():
-        first = min(members)
+        first, known = min(members), [amounts[m] for m in members if amounts[m] is not None]
         for key in members:
-            expected[key] = (first[0], first[1], len(members))
-    got = {(r.src_file, r.src_row): (r.group_file, r.group_row, r.group_items)
+            expected[key] = (first[0], first[1], len(members), sum(known) if known else None)
+    got = {(r.src_file, r.src_row): (r.group_file, r.group_row, r.group_items, r.group_amount)
            for r in clusters.settlement_groups(spark, tables).collect()}
     assert got == expected
 
@@ -142,8 +148,9 @@ def test_summary_fast_path_equals_grouped_detail(spark, tables):
 
 def test_preview_and_top_are_ordered(spark, tables):
     preview = eligibility.preview_eligible_lines(spark, tables).collect()
-    keys = [(r.writeoff_id, r.upc or "", r.cost) for r in preview]
-    assert keys == sorted(keys) and len(preview) == 5
+    key = lambda r: [(v is not None, v or 0) for v in (r.writeoff_id, r.upc, r.cost)]
+    lines = sorted(eligibility.eligible_writeoffs(spark, tables).collect(), key=key)
+    assert [key(r) for r in preview] == [key(r) for r in lines[:5]]
     top = eligibility.top_writeoffs_by_cost(spark, tables).collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     assert all(a.cost > b.cost or (a.cost == b.cost and a.writeoff_id < b.writeoff_id)
