@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoverykit.operators.columns import conform_schema, normalize_headers, rename_columns
+from recoverykit.operators.columns import conform_schema, drop_columns, normalize_headers, rename_columns
 from recoverykit.plans.audit import HEADER_KEYS
 from recoverykit.plans.cutoff import CutoffRun, run_cutoff
 from recoverykit.plans.erp import CUSTOMER_NAMES, ITEM_LAYOUT, ORDER, SUPPLIER_NAMES
@@ -45,6 +45,11 @@ CASE_HEADERS = {
     "NRO_F11": "case_no", "FECHA_CREACION": "created_on", "PROPIETARIO": "case_owner", "ESTADO": "case_state",
     "SERVICIO": "service", "GRUPO": "case_group", "TOTAL_COSTO": "cost",
 }
+# Columns that the write-off extract always has and no job uses.
+UNUSED_COLUMNS = (
+    "operator_code", "form_no", "margin_flag", "state_desc", "sent_by", "voided_by", "type_desc", "cost_center", "product_level",
+    "category_id", "loc_group", "brand_id", "registered_by", "reserved_by",
+)
 SHEET = "DB"
 _SHEET_ROWS_BITS = 20  # a worksheet holds at most 2**20 rows
 
@@ -80,6 +85,10 @@ def _read_sheets(spark: SparkSession, path: str, headers: Mapping[str, str], col
     return _with_columns(rows, columns)
 
 
+def _without_unused(lines: DataFrame) -> DataFrame:
+    return drop_columns(lines, [c for c in UNUSED_COLUMNS if c in lines.columns])
+
+
 def land_exports(spark: SparkSession, exports: Exports, tables_dir: str) -> str:
     """Writes the exports as source tables, all text, replacing earlier ones in ``tables_dir``."""
     # Workbooks are parsed once; both item tables come from the stored copy.
@@ -93,8 +102,8 @@ def land_exports(spark: SparkSession, exports: Exports, tables_dir: str) -> str:
 
     customers = is_customer_layout("layout")
     landed = {
-        T.WRITEOFF_LINES: _read_text(spark, exports.writeoffs, WRITEOFF_HEADERS,
-                                     [*(c for c in EXTRACT_COLUMNS if c != "loc_label"), "loc_id", "loc_name"]),
+        T.WRITEOFF_LINES: _without_unused(_read_text(
+            spark, exports.writeoffs, WRITEOFF_HEADERS, [*(c for c in EXTRACT_COLUMNS if c != "loc_label"), "loc_id", "loc_name"])),
         T.RECOVERY_LEDGER: _read_sheets(spark, exports.ledger, LEDGER_HEADERS, LEDGER_STORED),
         T.RECEIVABLE_ITEMS: layout(CUSTOMER_NAMES, customers),
         T.PAYABLE_ITEMS: layout(SUPPLIER_NAMES, ~customers),
