@@ -69,7 +69,7 @@ def test_proposed_items_are_unclaimed(spark, sf001):
 
 
 def test_late_items_in_any_order_give_the_reports_of_a_full_run(spark, odd, out_dir):
-    src, root = Sources(spark, odd), f"{out_dir}/late", DEFAULT_PARAMS.cutoff
+    src, root = Sources(spark, odd), f"{out_dir}/late"
     known = src.known_by(dt.date(2022, 6, 30))
     write_cutoff(Version(spark, root, "1"), known)
     used_items(spark, root).merge(posted_items(known))
