@@ -3,9 +3,15 @@
 Locality-sensitive hashing puts likely partners into common buckets.  Here the
 members of a bucket are compared in matrix form inside the tasks that hold
 them, which report how many partners each item has and one tree of links per
-group.  Pairs themselves never become rows.  A bucket with many members is
-cut into blocks, and every pair of blocks is a group of its own, so no task
-gets more than two blocks at a time.
+group.  Pairs themselves never become rows.  A crowded bucket is cut into
+blocks, and every pair of blocks is a group of its own, so no task gets more
+than two blocks at a time.
+
+Crowded buckets mostly hold near copies of one item.  By the triangle
+inequality, all items within half the allowed distance of a common centre are
+linked to each other.  Such a tight group is found by comparing its members with
+the centre only, and its links are counted from its size; pairs of blocks
+within it are left out.
 
 Buckets with a single member are dropped before payloads are shuffled, and of
 buckets with the same members only one is kept.  A pair that shares several
@@ -91,36 +97,101 @@ def _tree(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
         rank = lower
 
 
-def verified_links(items: DataFrame, payloads: Callable[[DataFrame], DataFrame], linked: Callable[[list[bytes]], np.ndarray],
-                   block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+def _tight_groups(crowded: DataFrame, payloads: Callable[[DataFrame], DataFrame],
+                  distance: Callable[[list[bytes]], np.ndarray], radius: float, block: int) -> DataFrame:
+    """Items of crowded buckets that lie within ``radius`` of a centre, each with one centre (``id, copies, centre``).
+
+    The centre of a bucket is the member that shares crowded buckets with the
+    most items, as that one tends to lie in their middle.
+    """
+    centres = crowded.groupBy("key").agg(F.max(F.struct("company", "id")).alias("best"))
+    chosen = (splittable_join(crowded.select("key", "id", "copies"), centres, "key", "inner")
+              .groupBy("id", "copies").agg(F.max("best").alias("best")).select("id", "copies", F.col("best.id").alias("centre")))
+    parts = chosen.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+    members = splittable_join(chosen, parts, "centre", "inner").select(
+        "id", "copies", "centre", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(False).alias("leads"))
+    leads = parts.select(F.col("centre").alias("id"), F.lit(0).cast("long").alias("copies"), "centre",
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("leads"))
+    asked = store(members.unionByName(leads), "centres")
+
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for g in _groups(batches, ["centre", "part"]):
+            centre = g["payload"][g["leads"].astype(bool)][0]
+            inside = [not leads and distance([centre, payload])[0, 1] <= radius for leads, payload in zip(g["leads"], g["payload"])]
+            yield pd.DataFrame({c: g[c][inside] for c in ("id", "copies", "centre")})
+
+    return store(asked.join(payloads(asked.select("id").distinct()), "id").repartition("centre", "part")
+                 .sortWithinPartitions("centre", "part").mapInPandas(near, "id binary, copies long, centre binary"), "tight_groups")
+
+
+def _places(crowded: DataFrame, tight: DataFrame) -> DataFrame:
+    """Per item of crowded buckets its centre and, by bucket, the size of the bucket's largest tight group and whether it is in it."""
+    located = crowded.select("id", "key").join(tight.select("id", "centre"), "id", "left")
+    largest = (located.where(F.col("centre").isNotNull()).groupBy("key", "centre").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("key").agg(F.max(F.struct("n", "centre")).alias("largest")))
+    place = F.struct(F.col("largest.n").alias("n"), (F.col("centre") == F.col("largest.centre")).alias("inside"))
+    return (splittable_join(located, largest, "key", "inner").groupBy("id").agg(
+        F.any_value("centre").alias("centre"), F.map_from_entries(F.collect_list(F.struct("key", place))).alias("places")))
+
+
+def block_pairs(rows: DataFrame, block: int) -> DataFrame:
+    """``rows`` once for each pair of blocks to compare, with the blocks ``first`` and ``second`` and the row's ``own``.
+
+    A row is an ``id`` in a bucket of ``size`` members, ``n`` of which form a
+    tight group; ``inside`` tells whether the row is in it.  The group has blocks
+    of its own, which are compared with the other blocks only.
+    """
+    tight = F.ceil(F.col("n") / block)
+    others = F.ceil((F.col("size") - F.col("n")) / block)
+    number = F.xxhash64("id")
+    own = F.when(F.col("inside"), F.pmod(number, F.greatest(tight, F.lit(1)))).otherwise(
+        tight + F.pmod(number, F.greatest(others, F.lit(1))))
+    start = F.when(F.col("inside"), tight).otherwise(0)
+    return (rows.where(~F.col("inside") | (F.col("size") > F.col("n"))).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(start, tight + others - 1)))
+            .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")}).drop("other", "size", "n", "inside"))
+
+
+def verified_links(items: DataFrame, payloads: Callable[[DataFrame], DataFrame], distance: Callable[[list[bytes]], np.ndarray],
+                   limit: float, block: int | None = None, count: bool = True) -> tuple[DataFrame, DataFrame]:
     """Number of partners of linked items (``id, links``) and their components (``node, component``).
 
     ``items`` has distinct binary ``id``, ``copies`` (what a link to the item
     counts) and ``keys`` (its buckets, array of long).  ``payloads`` gets a table
     of the ``id`` of items that share a bucket and returns their binary
-    ``payload`` by ``id``.  ``linked`` gets the payloads of some items and
-    returns which are linked, as a matrix.
+    ``payload`` by ``id``.  ``distance`` gets the payloads of some items and
+    returns their distances, as a matrix; it must obey the triangle inequality.
+    Items at a distance of at most ``limit`` are linked.
+
+    Where only components are wanted (not ``count``), everything linked to a
+    centre counts as its group, which saves more comparisons; ``links`` then has
+    no meaning.
     """
+    block = block or BLOCK
     exploded = items.select("id", F.explode(F.array_distinct("keys")).alias("key"))
     buckets = (exploded.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
                .where(F.col("size") > 1).groupBy("members", "size").agg(F.min("key").alias("key")).drop("members"))
     placed = store(splittable_join(exploded, buckets, "key", "inner")
                    .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("key", "size"))).alias("buckets"))
                    .join(items.select("id", "copies"), "id"), "buckets")
-    wanted = placed.join(payloads(placed.select("id")), "id")
-    rows = wanted.select("id", "copies", "payload", F.col("buckets.key").alias("keys"), F.explode("buckets").alias("b"))
-    blocks = F.ceil(F.col("b.size") / block)
-    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    groups = rows.select(F.col("b.key").alias("key"), F.least("own", "other").alias("first"),
-                         F.greatest("own", "other").alias("second"), "own", "id", "copies", "keys", "payload")
+    crowded = placed.select(
+        "id", "copies", F.aggregate("buckets", F.lit(0).cast("long"), lambda n, b: n + b["size"]).alias("company"),
+        F.explode(F.filter("buckets", lambda b: b["size"] > block)).alias("b")).select("id", "copies", "company", "b.key")
+    # The margin keeps rounding from linking items that are just too far apart.
+    tight = _tight_groups(crowded, payloads, distance, limit / 2 * (1 - 1e-9) if count else limit, block)
+    wanted = placed.join(_places(crowded, tight), "id", "left").join(payloads(placed.select("id")), "id")
+    place = F.try_element_at("places", F.col("b.key"))
+    rows = (wanted.withColumn("keys", F.col("buckets.key")).withColumn("b", F.explode("buckets"))
+            .select("id", "copies", "payload", "keys", "centre", "b.key", "b.size", F.coalesce(place["n"], F.lit(0)).alias("n"),
+                    F.coalesce(place["inside"], F.lit(False)).alias("inside")))
+    groups = block_pairs(rows, block)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = []
         for g in _groups(batches, ["key", "first", "second"]):
             if len(g["id"]) < 2:
                 continue
-            pairs = linked(list(g["payload"]))
+            pairs = distance(list(g["payload"])) <= limit
             np.fill_diagonal(pairs, False)
             if g["first"][0] != g["second"][0]:
                 pairs &= g["own"][:, None] != g["own"][None, :]
@@ -129,6 +200,9 @@ def verified_links(items: DataFrame, payloads: Callable[[DataFrame], DataFrame],
             key = g["key"][0]
             earlier = [k[k < key] for k in g["keys"]]
             counted = pairs & (shared_counts(earlier) == 0) if any(map(len, earlier)) else pairs
+            centre, _ = pd.factorize(np.array([c and bytes(c) for c in g["centre"]], object))
+            if (centre >= 0).any():  # links within a tight group are counted from its size
+                counted = counted & ((centre[:, None] != centre[None, :]) | (centre[:, None] < 0))
             ids = np.array([bytes(i) for i in g["id"]], object)
             some = pairs.any(axis=1)
             found.append(pd.DataFrame({"id": ids[some], "links": (counted @ g["copies"].astype(np.int64))[some],
@@ -141,5 +215,8 @@ def verified_links(items: DataFrame, payloads: Callable[[DataFrame], DataFrame],
 
     found = store(groups.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
                   .mapInPandas(compare, "id binary, links long, root binary"), "links")
+    totals = tight.groupBy("centre").agg(F.sum("copies").alias("total"))
+    found = found.unionByName(splittable_join(tight, totals, "centre", "inner").select(
+        "id", (F.col("total") - F.col("copies")).alias("links"), F.col("centre").alias("root")))
     components = connected_components(found.select(F.col("id").alias("src"), F.col("root").alias("dst")))
     return found.groupBy("id").agg(F.sum("links").alias("links")), components

@@ -101,16 +101,17 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, id_column:
     entered = store(items.mapInPandas(
         enter, f"id binary, first {id_type}, copies long, keys array<bigint>, payload binary"), "cells")
 
-    def close(payloads: list[bytes]) -> np.ndarray:
+    def angles(payloads: list[bytes]) -> np.ndarray:
         lengths = np.array([len(p) for p in payloads])
-        found = np.zeros((len(payloads), len(payloads)), bool)
+        found = np.full((len(payloads), len(payloads)), np.inf)
         for n in np.unique(lengths):
             at = np.flatnonzero(lengths == n)
             data = np.stack([np.frombuffer(payloads[i], np.float64) for i in at])
-            found[np.ix_(at, at)] = data @ data.T >= cosine
+            found[np.ix_(at, at)] = np.arccos(np.clip(data @ data.T, -1, 1))
         return found
 
-    links, components = verified_links(entered, lambda ids: entered.select("id", "payload").join(ids, "id"), close)
+    links, components = verified_links(entered, lambda ids: entered.select("id", "payload").join(ids, "id"), angles,
+                                       float(np.arccos(cosine)))
     found = (entered.select("id", "first", "copies").join(links, "id", "left")
              .join(components.withColumnRenamed("node", "id"), "id", "left")
              .select("id", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

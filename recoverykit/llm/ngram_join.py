@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoverykit.llm.bucket_links import shared_counts, store, verified_links
@@ -124,14 +124,15 @@ def row_key(docs: DataFrame):
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS,
-                      recall: float = RECALL) -> DataFrame:
+                      recall: float = RECALL, count_links: bool = True) -> DataFrame:
     """Every document with its class of similar documents and its number of links.
 
     Returns ``doc_id, class_id, n_links, first, row_key``: ``n_links`` counts
     the other documents with at least the wanted similarity, ``class_id`` is
     the smallest ``doc_id`` reachable by links, and ``first`` marks one document
     of each class (repeated rows are all marked; ``row_key`` tells them).
-    Null and blank texts link with nothing.
+    Null and blank texts link with nothing.  Without ``count_links``, ``n_links``
+    is null, and large groups of near copies take fewer comparisons.
     """
     bands, rows = banding(similarity, recall)
 
@@ -156,17 +157,17 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, words: in
     def payload(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: _compact(ngram_hashes(t, words)).tobytes())
 
-    def similar(payloads: list[bytes]) -> np.ndarray:
+    def distance(payloads: list[bytes]) -> np.ndarray:
         grams = [np.frombuffer(p, np.uint32) for p in payloads]
-        common, size = shared_counts(grams), np.array([len(g) for g in grams])
-        return common >= similarity * (size[:, None] + size[None, :] - common) - 1e-6
+        common, size = shared_counts(grams).astype(np.float64), np.array([len(g) for g in grams])
+        return 1 - common / (size[:, None] + size[None, :] - common)
 
     def payloads(ids: DataFrame) -> DataFrame:
         rows = sets.join(ids, "id").select("id", F.col("first.row_key").alias("row_key"))
         return (keyed.join(rows, "row_key").select("id", "text").dropDuplicates(["id"])
                 .select("id", payload("text").alias("payload")))
 
-    links, components = verified_links(sets, payloads, similar)
+    links, components = verified_links(sets, payloads, distance, 1 - similarity + 1e-9, count=count_links)
     found = (sets.select("id", "first", "copies").join(links, "id", "left")
              .join(components.withColumnRenamed("node", "id"), "id", "left")
              .select("id", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
@@ -176,13 +177,16 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, words: in
     joined = splittable_join(signed.select("doc_id", "row_key", "id"), classes, "id", "left")
     return joined.select(
         "doc_id", F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        (F.coalesce("n_links", F.lit(0)) if count_links else F.lit(None)).cast("long").alias("n_links"),
         F.coalesce(F.col("leader.row_key") == F.col("row_key"), F.lit(True)).alias("first"), "row_key")
 
 
 def keep_first_similar(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
-    """``docs`` with one document of each class of similar documents, the one with the smallest id."""
-    kept = similar_documents(docs, similarity, words).where("first").select(F.col("row_key").alias("__key")).distinct()
-    one = Window.partitionBy("__key").orderBy(F.lit(0))
-    return (docs.withColumn("__key", row_key(docs)).join(kept, "__key")
-            .withColumn("__copy", F.row_number().over(one)).where("__copy = 1").drop("__key", "__copy"))
+    """``docs`` with one document of each class of similar documents, the one with the smallest id.
+
+    Of rows with the same id and text one stays, whichever partition they are in.
+    """
+    kept = similar_documents(docs, similarity, words, count_links=False).where("first").select(F.col("row_key").alias("key")).distinct()
+    rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("doc"))
+    one = rows.groupBy("key").agg(F.min_by("doc", F.md5(F.to_json("doc"))).alias("doc"))
+    return one.join(kept, "key", "left_semi").select("doc.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from recoverykit.llm import bucket_links
@@ -34,14 +35,15 @@ def _components(ids: list, linked: list[set[int]]) -> list:
     return out
 
 
-def test_document_classes_equal_brute_force(spark, prose, monkeypatch):
+@pytest.mark.parametrize("length", [150, 240, 600])  # the longer the texts, the closer their near copies
+def test_document_classes_equal_brute_force(spark, prose, monkeypatch, length):
     monkeypatch.setattr(bucket_links, "BLOCK", 8)
     rows = []
     for group, size in ((0, 40), (1, 3), (2, 2)):
-        base = prose(group, 150).split()
+        base = prose(group, length).split()
         for i in range(size):  # near copies: one word differs, some are exact
             words = list(base)
-            words[(i // 2 * 7) % 150] = f"changed{i // 2}"
+            words[(i // 2 * 7) % length] = f"changed{i // 2}"
             rows.append((len(rows), " ".join(words)))
     rows += [(len(rows) + i, prose(100 + i, 60)) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
@@ -104,6 +106,36 @@ def test_vector_links_equal_brute_force(spark):
     assert near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_vector_links_of_tight_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(bucket_links, "BLOCK", 8)
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(3, 64))
+    vectors = np.stack([centres[i % 3] + rng.normal(size=64) * (0.02 if i % 4 else 0.2) for i in range(240)])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(df).collect()}
+    got = np.array([found[i] for i in range(240)])
+    assert (got <= expected).all() and got.sum() >= 0.98 * expected.sum()
+
+
+def test_comparisons_grow_with_a_tight_group_not_with_its_square(spark):
+    def rows(members: int, others: int = 10) -> int:
+        ids = spark.range(members + others).select(
+            F.col("id").cast("string").cast("binary").alias("id"), F.lit(members + others).alias("size"),
+            F.lit(members).alias("n"), (F.col("id") < members).alias("inside"))
+        return bucket_links.block_pairs(ids, 16).count()
+
+    assert rows(8000) < 2.1 * rows(4000)
+    assert rows(4000, others=0) == 0
+
+
+def test_survivor_among_rows_of_equal_id_and_text_does_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame([(1, "one two three", f"s{i}") for i in range(20)], "doc_id long, text string, source string")
+    kept = {keep_first_similar(docs.repartition(n, "source")).first() for n in (1, 3, 7)}
+    assert len(kept) == 1
+
+
 def test_shared_counts(spark):
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 50, rng.integers(0, 30))).astype(np.uint32) for _ in range(9)]
