@@ -97,8 +97,8 @@ def _tree(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
         rank = lower
 
 
-def _tight_groups(crowded: DataFrame, payloads: Callable[[DataFrame], DataFrame],
-                  distance: Callable[[list[bytes]], np.ndarray], radius: float, block: int) -> DataFrame:
+def _tight_groups(crowded: DataFrame, payloads: DataFrame, distance: Callable[[list[bytes]], np.ndarray],
+                  radius: float, block: int) -> DataFrame:
     """Items of crowded buckets that lie within ``radius`` of a centre, each with one centre (``id, copies, centre``).
 
     The centre of a bucket is the member that shares crowded buckets with the
@@ -112,7 +112,7 @@ def _tight_groups(crowded: DataFrame, payloads: Callable[[DataFrame], DataFrame]
         "id", "copies", "centre", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(False).alias("leads"))
     leads = parts.select(F.col("centre").alias("id"), F.lit(0).cast("long").alias("copies"), "centre",
                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("leads"))
-    asked = store(members.unionByName(leads), "centres")
+    asked = members.unionByName(leads)
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for g in _groups(batches, ["centre", "part"]):
@@ -120,7 +120,7 @@ def _tight_groups(crowded: DataFrame, payloads: Callable[[DataFrame], DataFrame]
             inside = [not leads and distance([centre, payload])[0, 1] <= radius for leads, payload in zip(g["leads"], g["payload"])]
             yield pd.DataFrame({c: g[c][inside] for c in ("id", "copies", "centre")})
 
-    return store(asked.join(payloads(asked.select("id").distinct()), "id").repartition("centre", "part")
+    return store(asked.join(payloads, "id").repartition("centre", "part")
                  .sortWithinPartitions("centre", "part").mapInPandas(near, "id binary, copies long, centre binary"), "tight_groups")
 
 
@@ -159,7 +159,7 @@ def verified_links(items: DataFrame, payloads: Callable[[DataFrame], DataFrame],
     ``items`` has distinct binary ``id``, ``copies`` (what a link to the item
     counts) and ``keys`` (its buckets, array of long).  ``payloads`` gets a table
     of the ``id`` of items that share a bucket and returns their binary
-    ``payload`` by ``id``.  ``distance`` gets the payloads of some items and
+    ``payload`` by ``id``, which is read twice.  ``distance`` gets the payloads of some items and
     returns their distances, as a matrix; it must obey the triangle inequality.
     Items at a distance of at most ``limit`` are linked.
 
@@ -177,9 +177,10 @@ def verified_links(items: DataFrame, payloads: Callable[[DataFrame], DataFrame],
     crowded = placed.select(
         "id", "copies", F.aggregate("buckets", F.lit(0).cast("long"), lambda n, b: n + b["size"]).alias("company"),
         F.explode(F.filter("buckets", lambda b: b["size"] > block)).alias("b")).select("id", "copies", "company", "b.key")
+    held = payloads(placed.select("id"))
     # The margin keeps rounding from linking items that are just too far apart.
-    tight = _tight_groups(crowded, payloads, distance, limit / 2 * (1 - 1e-9) if count else limit, block)
-    wanted = placed.join(_places(crowded, tight), "id", "left").join(payloads(placed.select("id")), "id")
+    tight = _tight_groups(crowded, held, distance, limit / 2 * (1 - 1e-9) if count else limit, block)
+    wanted = placed.join(_places(crowded, tight), "id", "left").join(held, "id")
     place = F.try_element_at("places", F.col("b.key"))
     rows = (wanted.withColumn("keys", F.col("buckets.key")).withColumn("b", F.explode("buckets"))
             .select("id", "copies", "payload", "keys", "centre", "b.key", "b.size", F.coalesce(place["n"], F.lit(0)).alias("n"),

@@ -164,8 +164,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, words: in
 
     def payloads(ids: DataFrame) -> DataFrame:
         rows = sets.join(ids, "id").select("id", F.col("first.row_key").alias("row_key"))
-        return (keyed.join(rows, "row_key").select("id", "text").dropDuplicates(["id"])
-                .select("id", payload("text").alias("payload")))
+        return store(keyed.join(rows, "row_key").select("id", "text").dropDuplicates(["id"])
+                     .select("id", payload("text").alias("payload")), "ngrams")
 
     links, components = verified_links(sets, payloads, distance, 1 - similarity + 1e-9, count=count_links)
     found = (sets.select("id", "first", "copies").join(links, "id", "left")
