@@ -1,8 +1,9 @@
 """The cut-off job: one entry point that reconciles a cut-off and publishes its reports.
 
-The per-line detail and the write-off report are written first; the document
-report, the audit table, the month matrix and the exception sets start from
-the stored copies.  All of them are published together at the end, so a stopped
+The eligible lines and the ledger rows with their ERP items are stored once for
+all reports.  The per-line detail and the write-off report are written from
+them; the document report, the audit table, the month matrix and the exception
+sets start from stored copies, too.  All of them are published together at the end, so a stopped
 run leaves readers with the earlier one.
 """
 
@@ -22,8 +23,11 @@ from recoverykit.plans.eligibility import select_eligible
 from recoverykit.plans.erp import all_items, first_items
 from recoverykit.plans.ledger import current_ledger_typed
 from recoverykit.plans.params import DEFAULT_PARAMS, CutoffParams
-from recoverykit.plans.reconcile import DETAIL_COLUMNS, document_summary, reconcile_detail, writeoff_summary
+from recoverykit.plans.reconcile import (
+    DETAIL_COLUMNS, LINE_KEYS, WRITEOFF_SUMMARY_KEYS, detail_rows, document_summary, group_matches, keyed_lookup,
+)
 from recoverykit.session import scratch_path
+from recoverykit.sinks.datasets import write_dataset
 from recoverykit.sinks.publication import Version, Written, cutoff_folder, published, run_stamp
 from recoverykit.sources.tables import Sources
 
@@ -45,17 +49,26 @@ class CutoffRun:
     written: dict[str, Written]
 
 
-def write_bundle(version: Version, src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> None:
-    """Writes the detail, the write-off report and, from the latter, the document report."""
-    version.write(DETAIL, reconcile_detail(src, params).select(*DETAIL_COLUMNS))
-    stored = version.write(WRITEOFF_REPORT, writeoff_summary(src, params))
-    version.write(DOCUMENT_REPORT, document_summary(stored))
+def write_bundle(version: Version, src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+    """Writes the detail, the write-off report and, from the latter, the document report.
+
+    Returns the eligible lines as stored for them beside the reports.
+    """
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return version.spark.read.schema(rows.schema).parquet(write_dataset(rows, f"{version.folder}/{name}"))
+
+    lines = store("eligible_lines", select_eligible(src.writeoff_lines, params))
+    lookup = store("ledger_lookup", keyed_lookup(src))
+    version.write(DETAIL, detail_rows(lines, lookup).select(*DETAIL_COLUMNS))
+    groups = group_matches(lines, lookup.where("__in_ledger"), LINE_KEYS)
+    report = version.write(WRITEOFF_REPORT, groups.select(*WRITEOFF_SUMMARY_KEYS, "cost"))
+    version.write(DOCUMENT_REPORT, document_summary(report))
+    return lines
 
 
-def exception_frames(detail: DataFrame, src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> dict[str, DataFrame]:
-    """The four exception sets; the match sets come from the stored detail."""
-    lines = select_eligible(src.writeoff_lines, params)
-    no_closure, no_line = closure_gap_sets(lines, src.case_closures)
+def exception_frames(detail: DataFrame, lines: DataFrame, closures: DataFrame) -> dict[str, DataFrame]:
+    """The four exception sets, from the stored detail, the eligible lines and the closures."""
+    no_closure, no_line = closure_gap_sets(lines, closures)
     return {
         "yf4_ncf11": no_closure.select("writeoff_id", "upc", "reserved_on", "cost", "carrier",
                                        "loc_label"),
@@ -67,10 +80,10 @@ def exception_frames(detail: DataFrame, src: Sources, params: CutoffParams = DEF
 
 def write_cutoff(version: Version, src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> CutoffRun:
     """Writes all reports of a cut-off into ``version`` and publishes it."""
-    write_bundle(version, src, params)
+    lines = write_bundle(version, src, params)
     audit = version.write(AUDIT, audit_rows(version.read(WRITEOFF_REPORT), headers_from_lines(src.case_lines), params))
     version.write(MATRIX, recovery_matrix(audit))
-    version.write_sets(exception_frames(version.read(DETAIL), src, params), "exceptions")
+    version.write_sets(exception_frames(version.read(DETAIL), lines, src.case_closures), "exceptions")
     version.publish()
     return CutoffRun(version.root, version.folder, version.written)
 

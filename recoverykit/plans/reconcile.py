@@ -37,6 +37,7 @@ ITEM_ATTRS = ["clearing_doc", "created_by", "erp_carrier", "entry_type"]
 WRITEOFF_SUMMARY_KEYS = ["loc_label", "reserved_on", "writeoff_id", "case_no", "carrier",
                          "doc_type", "erp_ref", "ledger_status", "posted_on", "clearing_doc",
                          "created_by", "erp_carrier", "entry_type", "found", "amount"]
+LINE_KEYS = ("loc_label", "reserved_on", "carrier")  # those of the write-off report that are a line's own
 DOCUMENT_SUMMARY_KEYS = ["doc_type", "erp_ref", "ledger_status", "posted_on", "clearing_doc",
                          "created_by", "erp_carrier", "entry_type", "found", "amount"]
 
@@ -94,14 +95,8 @@ def ledger_only_rows(lookup: DataFrame, eligible_ids: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
-    """Per-line reconciliation detail plus ledger-only rows, with internal columns.
-
-    Internal columns (loc_label, loc_id, destination and the ERP item
-    attributes) feed the summaries; :data:`DETAIL_COLUMNS` is the report.
-    """
-    lines = select_eligible(src.writeoff_lines, params)
-    lookup = keyed_lookup(src)
+def detail_rows(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Eligible ``lines`` matched to ``lookup`` (as from :func:`keyed_lookup`), plus ledger-only rows."""
     # Lines never carry a null id, so a plain equality join keeps the keyed
     # side's hash partitioning; the ledger's null id stays a ledger-only row.
     # Write-offs with very many lines are split over several tasks at runtime.
@@ -119,29 +114,43 @@ def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> Dat
     return line_rows.unionByName(ledger_only_rows(ledger_side, eligible_ids))
 
 
+def reconcile_detail(src: Sources, params: CutoffParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per-line reconciliation detail plus ledger-only rows, with internal columns.
+
+    Internal columns (loc_label, loc_id, destination and the ERP item
+    attributes) feed the summaries; :data:`DETAIL_COLUMNS` is the report.
+    """
+    return detail_rows(select_eligible(src.writeoff_lines, params), keyed_lookup(src))
+
+
 def reconcile_recoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-line reconciliation detail of a cut-off, plus one row per ledger-only write-off."""
     return reconcile_detail(Sources(spark, tables_dir)).select(*DETAIL_COLUMNS)
 
 
-def matched_groups(src: Sources, params: CutoffParams = DEFAULT_PARAMS, by: tuple[str, ...] = (),
-                   extra: tuple[str, ...] = ()) -> DataFrame:
-    """:func:`reconcile_detail` counted (``lines``) and summed (``cost``) per write-off and line columns ``by``.
+def group_matches(lines: DataFrame, lookup: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`detail_rows` counted (``lines``) and summed (``cost``) per write-off and line columns ``by``.
 
-    Lines are reduced before they meet the ledger, and one full join of the
+    ``lookup`` is as from :func:`recovery_lookup`.  Lines are reduced before they meet the ledger, and one full join of the
     reduced sides gives matched, extract-only and ledger-only rows from one
     scan of the extract.  A ledger-only write-off counts as one line of no cost.
     """
-    lines = (select_eligible(src.writeoff_lines, params, extra=extra).groupBy("writeoff_id", *by)
+    lines = (lines.groupBy("writeoff_id", *by)
              .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce(F.col("cost"), F.lit(0))).alias("cost")))
     match = (F.when(F.col("lines").isNull(), rules.LEDGER_ONLY).when(F.col("case_no").isNotNull(), rules.BOTH)
              .otherwise(rules.EXTRACT_ONLY))
     # Line ids are never null, so the ledger's null id stays a ledger-only row.
-    return lines.join(recovery_lookup(src), "writeoff_id", "full").select(
+    return lines.join(lookup, "writeoff_id", "full").select(
         "writeoff_id", *by, F.coalesce("lines", F.lit(1)).alias("lines"),
         F.coalesce("cost", F.lit(0)).cast(TOTAL_TYPE).alias("cost"), match.alias("match"), *_match_columns())
 
 
+def matched_groups(src: Sources, params: CutoffParams = DEFAULT_PARAMS, by: tuple[str, ...] = (),
+                   extra: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`reconcile_detail` counted and summed per write-off and line columns ``by``, see :func:`group_matches`."""
+    return group_matches(select_eligible(src.writeoff_lines, params, extra=extra), recovery_lookup(src), by)
+
+
 def writeoff_summary(src: Sources, params: CutoffParams = DEFAULT_PARAMS,
                      line_keys: tuple[str, ...] = ()) -> DataFrame:
     """Cost per write-off, location, case and accounting document.
@@ -151,7 +160,7 @@ def writeoff_summary(src: Sources, params: CutoffParams = DEFAULT_PARAMS,
     a function of the write-off, so the matched groups are already the rows.
     ``line_keys`` adds further stored line columns as grouping keys.
     """
-    groups = matched_groups(src, params, ("loc_label", "reserved_on", "carrier", *line_keys), extra=line_keys)
+    groups = matched_groups(src, params, (*LINE_KEYS, *line_keys), extra=line_keys)
     return groups.select(*WRITEOFF_SUMMARY_KEYS, *line_keys, "cost")
 
 
