@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import tracemalloc
 import zipfile
 
@@ -132,6 +133,24 @@ def test_memory_does_not_grow_with_the_rows_of_a_sheet(out_dir):
     assert _peak_memory_of_reading(path, 40_000) < 1.5 * _peak_memory_of_reading(path, 4_000)
 
 
+def test_reading_a_cell_takes_few_calls(out_dir):
+    """Exports hold hundreds of millions of cells, so each call made for every one counts."""
+    path, calls = os.path.join(out_dir, "a.xlsx"), 0
+    _xlsx(path, [(i, [(f"{c}{i}", "text", "inlineStr") for c in "ABCDEFGH"]) for i in range(1, 501)], [])
+    book = _Workbook(open(path, "rb").read())
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event == "call"
+
+    sys.setprofile(count)
+    try:
+        rows = list(book.rows("DB"))
+    finally:
+        sys.setprofile(None)
+    assert rows == [["text"] * 8] * 500 and calls < 18 * 8 * 500
+
+
 def test_a_sheet_of_several_batches_keeps_its_row_numbers(spark, out_dir):
     rows = [(1, [("A1", "n", "inlineStr")]), *((i, [(f"A{i}", i)]) for i in range(2, 25_001) if i % 1_000)]
     _xlsx(os.path.join(out_dir, "a.xlsx"), rows, [])
